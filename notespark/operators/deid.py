@@ -58,3 +58,44 @@ def deidentify(notes: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFram
     """One row per note: ``doc_id, text, n_redactions`` with identifiers masked."""
     groups = phi_groups(notes, rules, terms)
     return apply_groups(notes.select("doc_id", "text"), groups).select("doc_id", "text", "n_redactions")
+
+
+def _phi_spans_sql() -> str:
+    from notespark.operators.dictionary_spans import DICTIONARY_SPANS_SQL
+    from notespark.operators.regex_spans import REGEX_SPANS_SQL
+    return (f"SELECT doc_id, label, span_begin, span_end FROM ({REGEX_SPANS_SQL}) "
+            f"UNION ALL SELECT doc_id, label, span_begin, span_end FROM ({DICTIONARY_SPANS_SQL})")
+
+
+def _merged_groups_sql() -> str:
+    from notespark.operators.merge import MERGE_TEMPLATE_SQL
+    return MERGE_TEMPLATE_SQL.format(spans=_phi_spans_sql())
+
+
+# DuckDB SQL over ``note_events``, ``phi_patterns`` and ``phi_terms`` views:
+# merged identifier groups of every distinct note.
+MERGED_GROUPS_SQL = _merged_groups_sql()
+
+# DuckDB SQL template: mask notes ``{notes}`` (doc_id, text) with groups ``{groups}``.
+MASK_TEMPLATE_SQL = """
+WITH grp AS MATERIALIZED ({groups}),
+notes AS MATERIALIZED ({notes}),
+p AS (
+  SELECT g.doc_id, g.seq, g.label, g.span_begin, g.span_end, n.text,
+         coalesce(lag(g.span_end) OVER (PARTITION BY g.doc_id ORDER BY g.seq), 0) AS prev
+  FROM grp g JOIN notes n ON g.doc_id = n.doc_id),
+m AS (
+  SELECT doc_id,
+         string_agg(substr(text, prev + 1, span_begin - prev) || '[' || label || ']', '' ORDER BY seq)
+           || substr(any_value(text), max(span_end) + 1) AS masked,
+         count(*) AS n
+  FROM p GROUP BY doc_id)
+SELECT n.doc_id, CASE WHEN m.doc_id IS NULL THEN n.text ELSE m.masked END AS text,
+       CAST(coalesce(m.n, 0) AS INTEGER) AS n_redactions
+FROM notes n LEFT JOIN m ON n.doc_id = m.doc_id
+"""
+
+# DuckDB SQL: every distinct note with its identifiers masked.
+DEIDENTIFIED_NOTES_SQL = MASK_TEMPLATE_SQL.format(
+    groups=MERGED_GROUPS_SQL,
+    notes="SELECT DISTINCT CAST(row_id AS BIGINT) AS doc_id, text FROM note_events")

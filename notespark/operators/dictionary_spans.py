@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespark.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from notespark.operators.tokens import token_rows
+from notespark.operators.phi_terms import USABLE_TERMS_SQL
+from notespark.operators.tokens import TOKENS_SQL, token_rows
 
 DICTIONARY_LAYER = "dictionary"
 
@@ -82,3 +83,42 @@ def annotate_dictionary(notes: DataFrame, terms: DataFrame,
     """
     return term_match_rows(notes, terms, max_broadcast_terms).select(
         "doc_id", F.lit(DICTIONARY_LAYER).alias("layer"), "label", "span_begin", "span_end", "span_text")
+
+
+# DuckDB SQL over ``note_events`` and ``phi_terms`` views: term spans.
+# Runs of up to ORACLE_MAX_RUN tokens are built with ``lead``; the check
+# holds for term lists whose longest term is within that length.
+ORACLE_MAX_RUN = 8
+
+
+def _dictionary_spans_sql(max_run: int) -> str:
+    leads = ",\n         ".join(
+        f"lead(lower(token), {j}) OVER w AS l{j}, lead(span_end, {j}) OVER w AS e{j}"
+        for j in range(max_run))
+    runs = "\n  UNION ALL\n  ".join(
+        f"SELECT doc_id, span_begin AS b, e{k - 1} AS e, "
+        f"concat_ws(' ', {', '.join(f'l{j}' for j in range(k))}) AS key "
+        f"FROM la WHERE e{k - 1} IS NOT NULL"
+        for k in range(1, max_run + 1))
+    return f"""
+WITH terms AS ({USABLE_TERMS_SQL}),
+toks AS ({TOKENS_SQL}),
+la AS (
+  SELECT doc_id, span_begin,
+         {leads}
+  FROM toks WINDOW w AS (PARTITION BY doc_id ORDER BY seq)),
+runs AS (
+  {runs}),
+hits AS MATERIALIZED (
+  SELECT DISTINCT c.doc_id, t.label, c.b, c.e FROM runs c JOIN terms t ON c.key = t.term),
+notes AS MATERIALIZED (
+  SELECT DISTINCT row_id AS doc_id, text FROM note_events
+  WHERE row_id IN (SELECT doc_id FROM hits))
+SELECT CAST(h.doc_id AS BIGINT) AS doc_id, 'dictionary' AS layer, h.label,
+       CAST(h.b AS INTEGER) AS span_begin, CAST(h.e AS INTEGER) AS span_end,
+       substr(n.text, h.b + 1, h.e - h.b) AS span_text
+FROM hits h JOIN notes n ON n.doc_id = h.doc_id
+"""
+
+
+DICTIONARY_SPANS_SQL = _dictionary_spans_sql(ORACLE_MAX_RUN)

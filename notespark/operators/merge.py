@@ -50,3 +50,29 @@ def merge_phi_spans(spans: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("span_begin", "span_end", "span_text"))).alias("pieces"))
     return g.select("doc_id", (F.col("grp") - 1).cast("int").alias("seq"), "label",
                     "span_begin", "span_end", _stitch(F.col("pieces")).alias("span_text"), "n_spans")
+
+
+# DuckDB SQL template: groups of the spans in CTE-ready SQL ``{spans}``
+# (doc_id, label, span_begin, span_end), with text from ``note_events``.
+MERGE_TEMPLATE_SQL = """
+WITH spans AS MATERIALIZED ({spans}),
+o AS (
+  SELECT *, max(span_end) OVER (PARTITION BY doc_id ORDER BY span_begin, span_end DESC, label
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM spans),
+g AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR span_begin >= reach THEN 1 ELSE 0 END)
+              OVER (PARTITION BY doc_id ORDER BY span_begin, span_end DESC, label
+                    ROWS UNBOUNDED PRECEDING) AS grp
+  FROM o),
+agg AS MATERIALIZED (
+  SELECT doc_id, grp, min(span_begin) AS b, max(span_end) AS e,
+         first(label ORDER BY span_begin, span_end DESC, label) AS label, count(*) AS n
+  FROM g GROUP BY doc_id, grp),
+notes AS MATERIALIZED (SELECT DISTINCT row_id AS doc_id, text FROM note_events
+                       WHERE row_id IN (SELECT doc_id FROM agg))
+SELECT CAST(a.doc_id AS BIGINT) AS doc_id, CAST(a.grp - 1 AS INTEGER) AS seq, a.label,
+       CAST(a.b AS INTEGER) AS span_begin, CAST(a.e AS INTEGER) AS span_end,
+       substr(n.text, a.b + 1, a.e - a.b) AS span_text, CAST(a.n AS INTEGER) AS n_spans
+FROM agg a JOIN notes n ON a.doc_id = n.doc_id
+"""

@@ -48,3 +48,34 @@ def term_label_conflicts(terms: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("norm_label")).alias("labels"),
                  F.array_sort(F.collect_set("list_name")).alias("list_names"))
             .where(F.size("labels") > 1))
+
+
+# DuckDB SQL over a ``phi_terms`` view: every row classified.
+_CLASSIFIED_TERMS_SQL = r"""
+SELECT term, label, list_name,
+       lower(array_to_string(regexp_extract_all(coalesce(term, ''), '[\p{L}\p{N}]+'), ' ')) AS norm,
+       len(regexp_extract_all(coalesce(term, ''), '[\p{L}\p{N}]+')) AS n_tokens,
+       upper(trim(label, ' ' || chr(9) || chr(13) || chr(10))) AS norm_label,
+       CASE WHEN len(regexp_extract_all(coalesce(term, ''), '[\p{L}\p{N}]+')) = 0 THEN 'no_token'
+            WHEN label IS NULL THEN 'null_label' END AS reason
+FROM phi_terms
+"""
+
+# DuckDB SQL: normalised terms (term, label, n_tokens).
+USABLE_TERMS_SQL = f"""
+SELECT DISTINCT norm AS term, norm_label AS label, CAST(n_tokens AS INTEGER) AS n_tokens
+FROM ({_CLASSIFIED_TERMS_SQL}) WHERE reason IS NULL
+"""
+
+# DuckDB SQL: dropped term rows with their reason.
+TERM_REJECTS_SQL = f"""
+SELECT term, label, list_name, reason FROM ({_CLASSIFIED_TERMS_SQL}) WHERE reason IS NOT NULL
+"""
+
+# DuckDB SQL: normalised terms carrying two or more labels.
+TERM_LABEL_CONFLICTS_SQL = f"""
+SELECT norm AS term, list_sort(list_distinct(list(norm_label))) AS labels,
+       list_sort(list_distinct(list(list_name))) AS list_names
+FROM ({_CLASSIFIED_TERMS_SQL}) WHERE reason IS NULL
+GROUP BY norm HAVING count(DISTINCT norm_label) > 1
+"""

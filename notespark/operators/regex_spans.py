@@ -94,3 +94,32 @@ def annotate_regex(notes: DataFrame, rules: DataFrame) -> DataFrame:
             .select("doc_id", F.lit(REGEX_LAYER).alias("layer"), "label",
                     "span_begin", "span_end", "span_text")
             .dropDuplicates(["doc_id", "label", "span_begin", "span_end"]))
+
+
+# DuckDB SQL over ``note_events`` and ``phi_patterns`` views: pattern spans.
+# DuckDB evaluates the patterns with RE2, which agrees with Java regexes
+# for the plain character-class patterns used in rule sets; a pattern RE2
+# cannot parse makes the statement fail rather than count as invalid.
+REGEX_SPANS_SQL = r"""
+WITH rules AS (
+  SELECT upper(trim(label, ' ' || chr(9) || chr(13) || chr(10))) AS label, pattern, min(rule_id) AS rule_id
+  FROM phi_patterns WHERE pattern IS NOT NULL AND NOT regexp_matches('', pattern)
+  GROUP BY 1, 2),
+notes AS (SELECT DISTINCT row_id AS doc_id, text FROM note_events
+          WHERE text IS NOT NULL AND length(text) > 0),
+found AS (
+  SELECT doc_id, rule_id, label, regexp_extract_all(text, pattern) AS ms,
+         string_split_regex(text, pattern) AS gs
+  FROM notes, rules),
+rows AS (
+  SELECT doc_id, rule_id, label, unnest(range(len(ms))) AS i, unnest(ms) AS m,
+         unnest(gs[1:len(ms)]) AS g FROM found),
+placed AS (
+  SELECT doc_id, rule_id, label, m,
+         sum(length(g) + length(m)) OVER (PARTITION BY doc_id, rule_id ORDER BY i
+                                          ROWS UNBOUNDED PRECEDING) AS e
+  FROM rows)
+SELECT DISTINCT CAST(doc_id AS BIGINT) AS doc_id, 'regex' AS layer, label,
+       CAST(e - length(m) AS INTEGER) AS span_begin, CAST(e AS INTEGER) AS span_end, m AS span_text
+FROM placed
+"""

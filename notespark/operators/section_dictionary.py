@@ -58,3 +58,36 @@ def heading_maps(dictionary: DataFrame) -> DataFrame:
 def dictionary_types(dictionary: DataFrame) -> DataFrame:
     """Document types that have at least one usable heading."""
     return dictionary.select("doc_type").distinct()
+
+
+# DuckDB SQL over a ``section_refs`` view: every row with its first reject
+# reason (null when usable) and its normalised heading.
+_CLASSIFIED_REFS_SQL = """
+WITH c AS (
+  SELECT section_id, doc_type, heading,
+         lower(trim(heading, ' ' || chr(9) || chr(13) || chr(10))) AS norm,
+         CASE WHEN section_id IS NULL OR doc_type IS NULL OR heading IS NULL THEN 'null_field'
+              WHEN lower(trim(heading, ' ' || chr(9) || chr(13) || chr(10))) = '' THEN 'empty_heading'
+              WHEN contains(lower(trim(heading, ' ' || chr(9) || chr(13) || chr(10))), ':')
+                OR contains(lower(trim(heading, ' ' || chr(9) || chr(13) || chr(10))), chr(13))
+                OR contains(lower(trim(heading, ' ' || chr(9) || chr(13) || chr(10))), chr(10))
+              THEN 'bad_character' END AS reason
+  FROM section_refs),
+k AS (SELECT doc_type, norm FROM c WHERE reason IS NULL
+      GROUP BY doc_type, norm HAVING count(DISTINCT section_id) > 1)
+SELECT c.section_id, c.doc_type, c.heading, c.norm,
+       CASE WHEN c.reason IS NULL AND k.norm IS NOT NULL THEN 'conflicting_id' ELSE c.reason END AS reason
+FROM c LEFT JOIN k ON c.doc_type = k.doc_type AND c.norm = k.norm
+"""
+
+# DuckDB SQL: the usable heading map (section_id, doc_type, heading).
+USABLE_HEADINGS_SQL = f"""
+SELECT DISTINCT section_id, doc_type, norm AS heading
+FROM ({_CLASSIFIED_REFS_SQL}) WHERE reason IS NULL
+"""
+
+# DuckDB SQL: every unusable dictionary row with its first reason.
+DICTIONARY_REJECTS_SQL = f"""
+SELECT section_id, doc_type, heading, reason
+FROM ({_CLASSIFIED_REFS_SQL}) WHERE reason IS NOT NULL
+"""

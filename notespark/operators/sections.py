@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespark.functions.text import line_heading_key
-from notespark.operators.section_dictionary import heading_maps
+from notespark.operators.section_dictionary import USABLE_HEADINGS_SQL, heading_maps
 from notespark.sources.notes import annotatable
 
 # Upper bound on dictionary rows shipped to every task.  Section
@@ -113,3 +113,40 @@ def segment_sections(notes: DataFrame, dictionary: DataFrame,
         "doc_id", F.col("seq").cast("int").alias("seq"),
         F.col("x.section_id").alias("section_id"), F.col("x.span_begin").alias("span_begin"),
         F.col("x.span_end").alias("span_end"), F.col("x.span_text").alias("span_text"))
+
+
+# DuckDB SQL over ``note_events`` and ``section_refs`` views: sections of
+# every distinct note.  DuckDB has no look-ahead regex, so lines are
+# unnested with their start offsets, joined to the heading map, and each
+# section ends where the next begins.
+_SECTIONS_TEMPLATE = """
+WITH dict AS ({dictionary}),
+notes AS (SELECT DISTINCT row_id AS doc_id, doc_type, text FROM note_events
+          WHERE text IS NOT NULL AND length(text) > 0),
+lines AS (
+  SELECT doc_id, doc_type, i, line,
+         sum(length(line) + 1) OVER (PARTITION BY doc_id ORDER BY i ROWS UNBOUNDED PRECEDING)
+           - length(line) - 1 AS b
+  FROM (SELECT doc_id, doc_type, unnest(range(len(string_split(text, chr(10))))) AS i,
+               unnest(string_split(text, chr(10))) AS line FROM notes)),
+heads AS (
+  SELECT l.doc_id, CAST(l.b AS INTEGER) AS b, d.section_id
+  FROM lines l JOIN dict d
+    ON l.doc_type = d.doc_type
+   AND lower(trim(split_part(l.line, ':', 1), ' ' || chr(9) || chr(13))) = d.heading),
+starts AS (
+  SELECT doc_id, b, section_id FROM heads
+  UNION ALL
+  SELECT n.doc_id, 0, CAST(NULL AS INTEGER) FROM notes n
+  WHERE NOT EXISTS (SELECT 1 FROM heads h WHERE h.doc_id = n.doc_id AND h.b = 0)),
+cut AS (
+  SELECT s.doc_id, s.section_id, s.b AS span_begin,
+         coalesce(lead(s.b) OVER (PARTITION BY s.doc_id ORDER BY s.b), length(n.text)) AS span_end,
+         row_number() OVER (PARTITION BY s.doc_id ORDER BY s.b) - 1 AS seq, n.text
+  FROM starts s JOIN notes n USING (doc_id))
+SELECT CAST(doc_id AS BIGINT) AS doc_id, CAST(seq AS INTEGER) AS seq, section_id,
+       CAST(span_begin AS INTEGER) AS span_begin, CAST(span_end AS INTEGER) AS span_end,
+       substr(text, span_begin + 1, span_end - span_begin) AS span_text
+FROM cut
+"""
+SECTIONS_SQL = _SECTIONS_TEMPLATE.format(dictionary=USABLE_HEADINGS_SQL)

@@ -41,3 +41,28 @@ def segment_sentences(notes: DataFrame) -> DataFrame:
         F.col("span_begin").cast("int").alias("span_begin"),
         F.col("span_end").cast("int").alias("span_end"),
         F.trim("piece", F.lit(BLANK)).alias("span_text"))
+
+
+# DuckDB SQL over a ``note_events`` view: sentences of every distinct note.
+SENTENCES_SQL = r"""
+WITH notes AS (SELECT DISTINCT row_id AS doc_id, text FROM note_events
+               WHERE text IS NOT NULL AND length(text) > 0),
+pieces AS (
+  SELECT doc_id, unnest(range(len(p))) AS i, unnest(p) AS piece
+  FROM (SELECT doc_id, regexp_extract_all(text, '(?s).*?(?:[.!?][ \t\r\n]+|\n|\z)') AS p FROM notes)),
+placed AS (
+  SELECT doc_id, i, piece,
+         sum(length(piece)) OVER (PARTITION BY doc_id ORDER BY i ROWS UNBOUNDED PRECEDING)
+           - length(piece) AS start
+  FROM pieces),
+trimmed AS (
+  SELECT doc_id, i,
+         start + length(piece) - length(ltrim(piece, ' ' || chr(9) || chr(13) || chr(10))) AS span_begin,
+         start + length(rtrim(piece, ' ' || chr(9) || chr(13) || chr(10))) AS span_end,
+         trim(piece, ' ' || chr(9) || chr(13) || chr(10)) AS span_text
+  FROM placed)
+SELECT CAST(doc_id AS BIGINT) AS doc_id,
+       CAST(row_number() OVER (PARTITION BY doc_id ORDER BY i) - 1 AS INTEGER) AS seq,
+       CAST(span_begin AS INTEGER) AS span_begin, CAST(span_end AS INTEGER) AS span_end, span_text
+FROM trimmed WHERE span_text <> ''
+"""

@@ -42,3 +42,21 @@ def token_rows(notes: DataFrame) -> DataFrame:
 def tokenize_notes(notes: DataFrame) -> DataFrame:
     """One row per token: ``doc_id, seq, span_begin, span_end, token``."""
     return token_rows(notes).drop("gap")
+
+
+# DuckDB SQL over a ``note_events`` view: word tokens of every distinct note.
+TOKENS_SQL = r"""
+WITH notes AS (SELECT DISTINCT row_id AS doc_id, text FROM note_events
+               WHERE text IS NOT NULL AND length(text) > 0),
+parts AS (
+  SELECT doc_id, regexp_extract_all(text, '[\p{L}\p{N}]+') AS toks,
+         string_split_regex(text, '[\p{L}\p{N}]+') AS gaps FROM notes),
+rows AS (
+  SELECT doc_id, unnest(range(len(toks))) AS seq, unnest(toks) AS token,
+         unnest(gaps[1:len(toks)]) AS gap FROM parts)
+SELECT CAST(doc_id AS BIGINT) AS doc_id, CAST(seq AS INTEGER) AS seq,
+       CAST(sum(length(gap) + length(token)) OVER w - length(token) AS INTEGER) AS span_begin,
+       CAST(sum(length(gap) + length(token)) OVER w AS INTEGER) AS span_end, token
+FROM rows
+WINDOW w AS (PARTITION BY doc_id ORDER BY seq ROWS UNBOUNDED PRECEDING)
+"""
