@@ -81,3 +81,13 @@ def count_processed(df: DataFrame, name: str = "records") -> tuple[DataFrame, Ob
 def annotatable(notes: DataFrame) -> DataFrame:
     """Notes whose text can yield annotations (not null, not empty)."""
     return notes.where(F.col("text").isNotNull() & (F.length("text") > 0))
+
+
+def spread_distinct(notes: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Spread notes over ``n_tasks`` tasks by ``doc_id`` and keep one copy of each.
+
+    One shuffle does both: copies of a note land in the same task, where
+    all but one are dropped.
+    """
+    spread = notes.repartition(int(n_tasks), "doc_id") if n_tasks else notes.repartition("doc_id")
+    return spread.dropDuplicates(["doc_id"])
