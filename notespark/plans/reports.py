@@ -255,3 +255,141 @@ def validate_note_events(note_events: DataFrame, dictionary: DataFrame) -> DataF
         F.col("known").isNull().alias("no_dictionary_type"), "flagged_error")
     return flagged.where(F.col("repeated") | F.col("null_text") | F.col("blank_text")
                          | F.col("no_dictionary_type") | F.col("flagged_error"))
+
+
+# --- DuckDB SQL stating each report's result, over views named after the
+# export's tables.  They build on the operators' own SQL statements.
+
+def _report_sql() -> dict[str, str]:
+    from notespark.operators.deid import DEIDENTIFIED_NOTES_SQL, MERGED_GROUPS_SQL
+    from notespark.operators.dictionary_spans import DICTIONARY_SPANS_SQL
+    from notespark.operators.section_dictionary import USABLE_HEADINGS_SQL
+    from notespark.operators.sections import SECTIONS_SQL
+    from notespark.operators.sentences import SENTENCES_SQL
+    from notespark.operators.phi_terms import USABLE_TERMS_SQL
+
+    notes = "SELECT DISTINCT row_id AS doc_id, doc_type, category, subject_id, chart_date, text FROM note_events"
+    rules = r"""SELECT upper(trim(label, ' ' || chr(9) || chr(13) || chr(10))) AS label, pattern,
+                       min(rule_id) AS rule_id
+                FROM phi_patterns WHERE pattern IS NOT NULL AND NOT regexp_matches('', pattern)
+                GROUP BY 1, 2"""
+    sql = {}
+    sql["note_length_profile"] = """
+WITH d AS (SELECT DISTINCT row_id, category, length(text) AS n, text IS NULL AS is_null FROM note_events),
+r AS (SELECT category, count(*) AS n_rows FROM note_events GROUP BY category)
+SELECT d.category, CAST(r.n_rows AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_notes,
+       CAST(sum(CAST(d.is_null AS INTEGER)) AS BIGINT) AS n_null_text,
+       CAST(sum(CASE WHEN d.n = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_empty_text,
+       CAST(coalesce(sum(d.n), 0) AS BIGINT) AS total_chars, CAST(coalesce(max(d.n), 0) AS INTEGER) AS max_chars
+FROM d JOIN r ON d.category = r.category GROUP BY d.category, r.n_rows"""
+    sql["note_arrival_delay_profile"] = """
+WITH d AS (SELECT DISTINCT row_id, category, chart_time, store_time FROM note_events
+           WHERE chart_time IS NOT NULL AND store_time IS NOT NULL)
+SELECT category, CAST(count(*) AS BIGINT) AS n_notes,
+       CAST(sum(CASE WHEN epoch_us(store_time) - epoch_us(chart_time) > 86400000000 THEN 1 ELSE 0 END) AS BIGINT)
+         AS n_late_1d,
+       CAST(max((epoch_us(store_time) - epoch_us(chart_time)) / 3.6e9) AS DOUBLE) AS max_delay_hours
+FROM d GROUP BY category"""
+    sql["notes_without_sections"] = f"""
+WITH s AS ({SECTIONS_SQL}), dict AS ({USABLE_HEADINGS_SQL}), n AS ({notes})
+SELECT CAST(doc_id AS BIGINT) AS row_id, doc_type, category, CAST(length(text) AS INTEGER) AS n_chars
+FROM n WHERE text IS NOT NULL AND length(text) > 0 AND doc_type IN (SELECT doc_type FROM dict)
+  AND doc_id NOT IN (SELECT doc_id FROM s WHERE section_id IS NOT NULL)"""
+    sql["sentence_length_stats"] = f"""
+WITH s AS ({SENTENCES_SQL}), n AS ({notes})
+SELECT n.doc_type, CAST(count(DISTINCT s.doc_id) AS BIGINT) AS n_notes, CAST(count(*) AS BIGINT) AS n_sentences,
+       CAST(avg(s.span_end - s.span_begin) AS DOUBLE) AS mean_chars,
+       CAST(max(s.span_end - s.span_begin) AS INTEGER) AS max_chars
+FROM s JOIN n ON s.doc_id = n.doc_id GROUP BY n.doc_type"""
+    sql["phi_counts_by_category"] = f"""
+WITH g AS ({MERGED_GROUPS_SQL}), n AS ({notes})
+SELECT n.category, g.label, CAST(count(*) AS BIGINT) AS n_groups, CAST(count(DISTINCT g.doc_id) AS BIGINT) AS n_notes,
+       CAST(sum(g.span_end - g.span_begin) AS BIGINT) AS n_chars
+FROM g JOIN n ON g.doc_id = n.doc_id GROUP BY n.category, g.label"""
+    sql["rule_hit_counts"] = f"""
+WITH r AS ({rules}), n AS ({notes}),
+m AS (SELECT r.rule_id, n.doc_id, len(regexp_extract_all(n.text, r.pattern)) AS k
+      FROM r, n WHERE n.text IS NOT NULL)
+SELECT r.rule_id, r.label, CAST(coalesce(sum(m.k), 0) AS BIGINT) AS n_matches,
+       CAST(count(DISTINCT CASE WHEN m.k > 0 THEN m.doc_id END) AS BIGINT) AS n_notes
+FROM r LEFT JOIN m ON r.rule_id = m.rule_id GROUP BY r.rule_id, r.label"""
+    sql["term_match_frequency"] = rf"""
+WITH t AS ({USABLE_TERMS_SQL}), d AS ({DICTIONARY_SPANS_SQL}),
+k AS (SELECT doc_id, label, lower(array_to_string(regexp_extract_all(span_text, '[\p{{L}}\p{{N}}]+'), ' ')) AS term
+      FROM d)
+SELECT t.term, t.label, CAST(count(k.doc_id) AS BIGINT) AS n_matches,
+       CAST(count(DISTINCT k.doc_id) AS BIGINT) AS n_notes
+FROM t LEFT JOIN k ON t.term = k.term AND t.label = k.label GROUP BY t.term, t.label"""
+    sql["candidate_headings"] = rf"""
+WITH dict AS ({USABLE_HEADINGS_SQL}), n AS ({notes}),
+l AS (SELECT doc_id, doc_type, unnest(string_split(text, chr(10))) AS line
+      FROM n WHERE text IS NOT NULL AND length(text) > 0),
+c AS (SELECT doc_id, doc_type, lower(trim(split_part(line, ':', 1), ' ' || chr(9) || chr(13))) AS candidate
+      FROM l WHERE contains(line, ':'))
+SELECT c.doc_type, c.candidate, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT c.doc_id) AS BIGINT) AS n_notes
+FROM c WHERE c.candidate <> '' AND regexp_full_match(c.candidate, '[\p{{L}} /-]+')
+  AND NOT EXISTS (SELECT 1 FROM dict WHERE dict.doc_type = c.doc_type AND dict.heading = c.candidate)
+GROUP BY c.doc_type, c.candidate"""
+    sql["subject_annotation_summary"] = f"""
+WITH n AS ({notes}),
+a AS (SELECT doc_id, count(*) AS k FROM ({SECTIONS_SQL}) GROUP BY doc_id),
+b AS (SELECT doc_id, count(*) AS k FROM ({SENTENCES_SQL}) GROUP BY doc_id),
+c AS (SELECT doc_id, count(*) AS k FROM ({MERGED_GROUPS_SQL}) GROUP BY doc_id)
+SELECT n.subject_id, CAST(count(*) AS BIGINT) AS n_notes, CAST(coalesce(sum(a.k), 0) AS BIGINT) AS n_sections,
+       CAST(coalesce(sum(b.k), 0) AS BIGINT) AS n_sentences, CAST(coalesce(sum(c.k), 0) AS BIGINT) AS n_phi_groups,
+       min(n.chart_date) AS first_chart_date, max(n.chart_date) AS last_chart_date
+FROM n LEFT JOIN a ON a.doc_id = n.doc_id LEFT JOIN b ON b.doc_id = n.doc_id LEFT JOIN c ON c.doc_id = n.doc_id
+GROUP BY n.subject_id"""
+    sql["redaction_summary"] = f"""
+WITH m AS ({DEIDENTIFIED_NOTES_SQL}), n AS ({notes})
+SELECT n.category, CAST(count(*) AS BIGINT) AS n_notes,
+       CAST(sum(CASE WHEN m.n_redactions > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_changed,
+       CAST(sum(m.n_redactions) AS BIGINT) AS n_redactions,
+       CAST(sum(coalesce(length(n.text), 0)) AS BIGINT) AS chars_before,
+       CAST(sum(coalesce(length(m.text), 0)) AS BIGINT) AS chars_after
+FROM n JOIN m ON m.doc_id = n.doc_id GROUP BY n.category"""
+    sql["phi_by_section"] = f"""
+WITH g AS ({MERGED_GROUPS_SQL}), s AS ({SECTIONS_SQL})
+SELECT s.section_id, g.label, CAST(count(*) AS BIGINT) AS n_groups, CAST(count(DISTINCT g.doc_id) AS BIGINT) AS n_notes
+FROM g JOIN s ON g.doc_id = s.doc_id AND g.span_begin >= s.span_begin AND g.span_begin < s.span_end
+GROUP BY s.section_id, g.label"""
+    sql["section_coverage_by_category"] = f"""
+WITH s AS ({SECTIONS_SQL}), n AS ({notes})
+SELECT n.category, s.section_id, CAST(count(DISTINCT s.doc_id) AS BIGINT) AS n_notes,
+       CAST(count(*) AS BIGINT) AS n_sections, CAST(sum(s.span_end - s.span_begin) AS BIGINT) AS n_chars
+FROM s JOIN n ON s.doc_id = n.doc_id GROUP BY n.category, s.section_id"""
+    sql["phi_values_by_subject"] = f"""
+WITH g AS ({MERGED_GROUPS_SQL}), n AS ({notes})
+SELECT n.subject_id, g.label, g.span_text AS value, CAST(count(*) AS BIGINT) AS n_occurrences,
+       CAST(count(DISTINCT g.doc_id) AS BIGINT) AS n_notes
+FROM g JOIN n ON g.doc_id = n.doc_id GROUP BY n.subject_id, g.label, g.span_text"""
+    sql["extract_section_text"] = f"""
+WITH s AS ({SECTIONS_SQL})
+SELECT doc_id, section_id, string_agg(span_text, '' ORDER BY seq) AS text,
+       CAST(count(*) AS INTEGER) AS n_sections, min(span_begin) AS first_begin
+FROM s WHERE section_id IN (9, 15, 22, 26) GROUP BY doc_id, section_id"""
+    sql["validate_note_events"] = rf"""
+WITH dict AS ({USABLE_HEADINGS_SQL}),
+d AS (SELECT row_id, count(*) AS n_copies, any_value(doc_type) AS doc_type, any_value(text IS NULL) AS null_text,
+             any_value(text IS NOT NULL AND trim(text, ' ' || chr(9) || chr(13) || chr(10)) = '') AS blank_text,
+             any_value(coalesce(is_error = 1, false)) AS flagged_error
+      FROM note_events GROUP BY row_id),
+f AS (SELECT row_id, CAST(n_copies AS INTEGER) AS n_copies, n_copies > 1 AS repeated, null_text, blank_text,
+             doc_type IS NULL OR doc_type NOT IN (SELECT doc_type FROM dict) AS no_dictionary_type, flagged_error
+      FROM d)
+SELECT * FROM f WHERE repeated OR null_text OR blank_text OR no_dictionary_type OR flagged_error"""
+    sql["sections_with_sentences"] = f"""
+WITH s AS ({SECTIONS_SQL}), t AS ({SENTENCES_SQL})
+SELECT t.doc_id, t.seq AS sentence_seq, s.seq AS section_seq, s.section_id, t.span_begin, t.span_end, t.span_text
+FROM t JOIN s ON t.doc_id = s.doc_id AND t.span_begin >= s.span_begin AND t.span_begin < s.span_end"""
+    sql["sentences_with_phi"] = f"""
+WITH g AS ({MERGED_GROUPS_SQL}), t AS ({SENTENCES_SQL})
+SELECT t.doc_id, t.seq, t.span_begin, t.span_end, t.span_text, list_sort(list_distinct(list(g.label))) AS labels,
+       CAST(count(*) AS INTEGER) AS n_groups
+FROM t JOIN g ON t.doc_id = g.doc_id AND g.span_begin < t.span_end AND g.span_end > t.span_begin
+GROUP BY t.doc_id, t.seq, t.span_begin, t.span_end, t.span_text"""
+    return sql
+
+
+# Report name -> DuckDB SQL of its result.
+REPORT_SQL = _report_sql()

@@ -12,21 +12,34 @@ from pyspark.sql import functions as F
 NOTE_COLUMNS = ("doc_id", "doc_type", "text")
 
 
+def _dedupe_packed(df: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """One row per ``doc_id``; a single shuffle that every branch of a plan can reuse.
+
+    The non-key columns travel packed in one struct.  Branches of a query
+    (pattern spans, term spans, the masking join...) then all read the
+    same exchange -- Spark reuses it instead of shuffling the notes once
+    per branch -- and their filters stay above the de-duplication.
+    """
+    rest = [c for c in df.columns if c != "doc_id"]
+    packed = df.select("doc_id", F.struct(*rest).alias("_note"))
+    spread = packed.repartition(int(n_tasks), "doc_id") if n_tasks else packed.repartition("doc_id")
+    return spread.dropDuplicates(["doc_id"]).select("doc_id", *[F.col(f"_note.`{c}`").alias(c) for c in rest])
+
+
 def distinct_notes(note_events: DataFrame, *extra: str) -> DataFrame:
-    """One row per ``row_id`` of a note export, as ``doc_id, doc_type, text``.
+    """One row per ``row_id`` of a note export, as ``doc_id, doc_type, text`` (+ ``extra``).
 
     Rows sharing a ``row_id`` are exact re-deliveries, so any copy may be
-    kept.  Only the needed columns enter the shuffle, and the result is
-    hash-partitioned by ``doc_id``; later per-note windows, aggregates
+    kept.  Only the needed columns enter the shuffle; copies meet in one
+    task and all but one are dropped there.  The result is
+    hash-partitioned by ``doc_id``, so later per-note windows, aggregates
     and joins reuse that partitioning instead of shuffling again.
     """
     cols = [F.col("row_id").cast("bigint").alias("doc_id"),
             F.col("doc_type").cast("int").alias("doc_type"),
             F.col("text").cast("string").alias("text")]
     cols += [F.col(c) for c in extra]
-    # Shuffle first, then drop copies within each partition: the copies of
-    # a note meet in one task, and no map-side sort of full texts is needed.
-    return note_events.select(*cols).repartition("doc_id").dropDuplicates(["doc_id"])
+    return _dedupe_packed(note_events.select(*cols))
 
 
 def project_by_name(df: DataFrame, id_col: str = "row_id", text_col: str = "text",
@@ -89,5 +102,4 @@ def spread_distinct(notes: DataFrame, n_tasks: int | None = None) -> DataFrame:
     One shuffle does both: copies of a note land in the same task, where
     all but one are dropped.
     """
-    spread = notes.repartition(int(n_tasks), "doc_id") if n_tasks else notes.repartition("doc_id")
-    return spread.dropDuplicates(["doc_id"])
+    return _dedupe_packed(notes, n_tasks)
