@@ -28,6 +28,7 @@ MAX_RULES = 100_000
 
 SPAN_SCHEMA = "doc_id BIGINT, layer STRING, label STRING, span_begin INT, span_end INT, span_text STRING"
 REGEX_LAYER = "regex"
+MATCH_ARRAY_TYPE = "array<struct<rule_id:int,label:string,span_begin:int,span_end:int,span_text:string>>"
 
 
 def rule_match_columns(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -45,9 +46,11 @@ def rule_spans(matches: Column, gap_lens: Column, rule_id: int, label: str) -> C
     so each is evaluated once per note.
     """
     steps = F.zip_with(F.slice(gap_lens, 1, F.size(matches)), matches, lambda g, m: g + F.length(m))
-    return F.zip_with(matches, running_ends(steps), lambda m, e: F.struct(
+    spans = F.zip_with(matches, running_ends(steps), lambda m, e: F.struct(
         F.lit(rule_id).alias("rule_id"), F.lit(label).alias("label"),
         (e - F.length(m)).alias("span_begin"), e.alias("span_end"), m.alias("span_text")))
+    # No match (or no text) gives an empty array, never null, so rules can be flattened.
+    return F.coalesce(spans, F.array().cast(MATCH_ARRAY_TYPE))
 
 
 def collect_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
@@ -71,9 +74,14 @@ def rule_match_rows(notes: DataFrame, rules: DataFrame) -> DataFrame:
         chunk = rule_list[start:start + MAX_RULES_PER_PASS]
         cols = []
         for i, (_, _, pattern) in enumerate(chunk):
-            m, g = rule_match_columns(F.col("text"), pattern)
-            cols += [m.alias(f"m{i}"), g.alias(f"g{i}")]
-        raw = src.select("doc_id", *cols)
+            m, _ = rule_match_columns(F.col("text"), pattern)
+            cols.append(m.alias(f"m{i}"))
+        found_m = src.select("doc_id", "text", *cols)
+        gaps = []
+        for i, (_, _, pattern) in enumerate(chunk):
+            _, g = rule_match_columns(F.col("text"), pattern)
+            gaps.append(F.when(F.size(f"m{i}") > 0, g).alias(f"g{i}"))
+        raw = found_m.select("doc_id", *[f"m{i}" for i in range(len(chunk))], *gaps)
         arrays = [rule_spans(F.col(f"m{i}"), F.col(f"g{i}"), rid, label)
                   for i, (rid, label, _) in enumerate(chunk)]
         found = raw.select("doc_id", F.explode(F.flatten(F.array(*arrays))).alias("m"))
@@ -89,11 +97,15 @@ def rule_match_rows(notes: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def annotate_regex(notes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Identifier spans, one row per distinct ``(doc_id, label, span_begin, span_end)``."""
+    """Identifier spans, one row per distinct ``(doc_id, label, span_begin, span_end)``.
+
+    The span text follows from the offsets, so distinct rows are distinct
+    keys; a hash aggregate on the whole row avoids sorting.
+    """
     return (rule_match_rows(notes, rules)
             .select("doc_id", F.lit(REGEX_LAYER).alias("layer"), "label",
                     "span_begin", "span_end", "span_text")
-            .dropDuplicates(["doc_id", "label", "span_begin", "span_end"]))
+            .distinct())
 
 
 # DuckDB SQL over ``note_events`` and ``phi_patterns`` views: pattern spans.

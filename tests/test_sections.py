@@ -55,7 +55,7 @@ def test_dictionary_validation(spark):
     refs = spark.createDataFrame(rows, "section_id int, doc_type int, heading string")
     usable = sorted(tuple(r) for r in load_section_dictionary(refs).collect())
     assert usable == [(1, 1, "history"), (8, 2, "exam")]
-    reasons = sorted((r.section_id, r.reason) for r in section_dictionary_rejects(refs).collect())
-    assert reasons == sorted([(2, "null_field"), (None, "null_field"), (3, "empty_heading"),
-                              (4, "bad_character"), (5, "bad_character"),
-                              (6, "conflicting_id"), (7, "conflicting_id")])
+    reasons = sorted(((r.section_id, r.reason) for r in section_dictionary_rejects(refs).collect()),
+                     key=lambda x: (x[0] is None, x[0] or 0))
+    assert reasons == [(2, "null_field"), (3, "empty_heading"), (4, "bad_character"), (5, "bad_character"),
+                       (6, "conflicting_id"), (7, "conflicting_id"), (None, "null_field")]
