@@ -33,7 +33,7 @@ def read_csv_strings(spark: SparkSession, path: str, header: bool = True,
                      schema: str | None = None) -> DataFrame:
     """All fields as strings, with quoted multi-line values intact."""
     reader = spark.read.option("multiLine", True).option("quote", '"').option("escape", '"') \
-        .option("nullValue", NULL_MARKER).option("header", header) \
+        .option("nullValue", NULL_MARKER).option("header", header).option("lineSep", "\n") \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("inferSchema", False).option("mode", "FAILFAST")
     if schema:

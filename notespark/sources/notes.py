@@ -21,7 +21,10 @@ def _dedupe_packed(df: DataFrame, n_tasks: int | None = None) -> DataFrame:
     per branch -- and their filters stay above the de-duplication.
     """
     rest = [c for c in df.columns if c != "doc_id"]
-    packed = df.select("doc_id", F.struct(*rest).alias("_note"))
+    # A note always has an id.  Stating it here also keeps every branch's
+    # plan identical: joins on doc_id would otherwise push an inferred
+    # not-null filter into some branches only and defeat exchange reuse.
+    packed = df.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct(*rest).alias("_note"))
     spread = packed.repartition(int(n_tasks), "doc_id") if n_tasks else packed.repartition("doc_id")
     return spread.dropDuplicates(["doc_id"]).select("doc_id", *[F.col(f"_note.`{c}`").alias(c) for c in rest])
 
