@@ -232,3 +232,37 @@ def dedupe_note_events(spark: SparkSession, folder: str) -> DataFrame:
 def validate_note_events(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _rep.validate_note_events(t.note_events(), t.dictionary())
+
+
+# Note preparation ----------------------------------------------------------
+
+def project_notes_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export row bound by column name as ``doc_id, doc_type, text``."""
+    from notespark.sources.notes import project_by_name
+    return project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type")
+
+
+def notes_as_type_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export row with its document type set to 1, for sources without a type."""
+    from notespark.sources.notes import default_doc_type, project_by_name
+    return default_doc_type(project_by_name(_t(spark, folder).note_events(), "row_id", "text"))
+
+
+def notes_with_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows whose text is not null (empty text kept); the filter reaches the scan."""
+    from notespark.sources.notes import filter_text_not_null, project_by_name
+    return filter_text_not_null(project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type"))
+
+
+def spread_notes(spark: SparkSession, folder: str, n_tasks: int = 16) -> DataFrame:
+    """Export rows spread over ``n_tasks`` tasks by note id before annotation."""
+    from notespark.sources.notes import project_by_name, repartition_notes
+    return repartition_notes(project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type"),
+                             n_tasks)
+
+
+def counted_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows with a record counter attached; the count is taken by the action that reads them."""
+    from notespark.sources.notes import count_processed, project_by_name
+    counted, _ = count_processed(project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type"))
+    return counted

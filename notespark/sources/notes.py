@@ -15,26 +15,32 @@ NOTE_COLUMNS = ("doc_id", "doc_type", "text")
 def _dedupe_packed(df: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """One row per ``doc_id``; a single shuffle that every branch of a plan can reuse.
 
-    The non-key columns travel packed in one struct.  Branches of a query
-    (pattern spans, term spans, the masking join...) then all read the
-    same exchange -- Spark reuses it instead of shuffling the notes once
-    per branch -- and their filters stay above the de-duplication.
+    Copies are dropped in two steps: within each input task before the
+    shuffle (partial aggregation), then across tasks after it.  A note
+    delivered millions of times therefore reaches its reducer at most
+    once per input task, instead of funnelling every copy into one task.
+    The non-key columns travel packed in one struct, so all branches of a
+    query (pattern spans, term spans, the masking join...) read the same
+    exchange -- Spark reuses it instead of shuffling the notes once per
+    branch -- and their filters stay above the de-duplication.
     """
     rest = [c for c in df.columns if c != "doc_id"]
     # A note always has an id.  Stating it here also keeps every branch's
     # plan identical: joins on doc_id would otherwise push an inferred
     # not-null filter into some branches only and defeat exchange reuse.
     packed = df.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct(*rest).alias("_note"))
-    spread = packed.repartition(int(n_tasks), "doc_id") if n_tasks else packed.repartition("doc_id")
-    return spread.dropDuplicates(["doc_id"]).select("doc_id", *[F.col(f"_note.`{c}`").alias(c) for c in rest])
+    unique = packed.dropDuplicates(["doc_id"])
+    if n_tasks:
+        unique = unique.repartition(int(n_tasks), "doc_id")
+    return unique.select("doc_id", *[F.col(f"_note.`{c}`").alias(c) for c in rest])
 
 
 def distinct_notes(note_events: DataFrame, *extra: str) -> DataFrame:
     """One row per ``row_id`` of a note export, as ``doc_id, doc_type, text`` (+ ``extra``).
 
     Rows sharing a ``row_id`` are exact re-deliveries, so any copy may be
-    kept.  Only the needed columns enter the shuffle; copies meet in one
-    task and all but one are dropped there.  The result is
+    kept.  Only the needed columns enter the shuffle, and copies are
+    dropped before and after it.  The result is
     hash-partitioned by ``doc_id``, so later per-note windows, aggregates
     and joins reuse that partitioning instead of shuffling again.
     """
@@ -100,9 +106,10 @@ def annotatable(notes: DataFrame) -> DataFrame:
 
 
 def spread_distinct(notes: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Spread notes over ``n_tasks`` tasks by ``doc_id`` and keep one copy of each.
+    """Keep one copy of each note and spread the notes over ``n_tasks`` tasks by ``doc_id``.
 
-    One shuffle does both: copies of a note land in the same task, where
-    all but one are dropped.
+    Copies are dropped with partial aggregation first, so a heavily
+    repeated note never floods one task; the task count, when given, is
+    applied to the de-duplicated notes.
     """
     return _dedupe_packed(notes, n_tasks)

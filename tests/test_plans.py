@@ -21,7 +21,7 @@ def test_no_python_in_annotation_plans(spark, sf001):
 def test_masking_shuffles_notes_once(spark, sf001):
     plan = final_plan(q.deidentify_notes(spark, sf001))
     shuffles = [line for line in plan.splitlines()
-                if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+                if "Exchange hashpartitioning(doc_id" in line and "ReusedExchange" not in line]
     assert len(shuffles) == 1, shuffles
     assert "ReusedExchange" in plan
 
