@@ -1,6 +1,6 @@
 """Incremental section annotation that resumes without losses or repeats.
 
-The state is one parquet folder of runs, ``runs/run_id=<id>``.  A run
+The state is one parquet folder of runs, ``runs/run_id=<id>/kind=<...>``.  A run
 holds the sections of the notes it annotated (``kind = 'result'``) and
 one coverage row per such note (``kind = 'coverage'``), written together
 into a private staging folder and published with a single folder
@@ -64,7 +64,8 @@ def incremental_sections_job(spark: SparkSession, note_events: DataFrame, sectio
                          *[F.lit(None).cast(result.schema[c].dataType).alias(c) for c in SECTION_COLUMNS])
     run_id = uuid.uuid4().hex
     stage = f"{root}/_staging/run-{run_id}"
-    result.unionByName(cover).write.mode("errorifexists").parquet(stage)
+    # Coverage rows get their own sub-folder, so the next run reads only them.
+    result.unionByName(cover).write.mode("errorifexists").partitionBy("kind").parquet(stage)
     jvm, src, fs = _fs(spark, stage)
     dst = jvm.org.apache.hadoop.fs.Path(f"{root}/runs/run_id={run_id}")
     fs.mkdirs(dst.getParent())

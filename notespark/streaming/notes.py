@@ -16,8 +16,8 @@ Exactly-once results come from three rules:
   wrote (the sink's ``row_id`` coverage is the deduplication state), so
   a re-delivered note is never annotated twice.
 
-The sink is a parquet folder with a ``kind`` column separating result
-rows from coverage rows; readers use ``read_results``.
+The sink is a parquet folder ``batch_id=<n>/kind=<result|coverage>``;
+readers use ``read_results``.
 """
 
 from __future__ import annotations
@@ -84,7 +84,10 @@ def annotate_stream(stream: DataFrame, sink: str, checkpoint: str,
             F.lit(RESULT).alias("kind"), F.lit(None).cast("bigint").alias("row_id"), *columns)
         cover = notes.select(F.lit(COVERAGE).alias("kind"), F.col("doc_id").alias("row_id"),
                              *[F.lit(None).cast(result.schema[c].dataType).alias(c) for c in columns])
-        result.unionByName(cover).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        # Coverage rows sit in their own sub-folder, so later batches read
+        # only those files when they look up notes already written.
+        result.unionByName(cover).write.mode("overwrite").partitionBy("kind") \
+            .parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger_once:
