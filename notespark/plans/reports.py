@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notespark.functions.joins import bounded_broadcast
 from notespark.functions.text import BLANK, LINE_BLANK
 from notespark.operators.deid import apply_groups, phi_groups
 from notespark.operators.dictionary_spans import term_match_rows
@@ -60,7 +61,8 @@ def note_arrival_delay_profile(note_events: DataFrame) -> DataFrame:
 
 def notes_without_sections(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Non-empty notes of a dictionary type in which no heading line was found."""
-    typed = annotatable(notes).join(F.broadcast(dictionary_types(dictionary)), "doc_type", "left_semi")
+    types, _ = bounded_broadcast(dictionary_types(dictionary))
+    typed = annotatable(notes).join(types, "doc_type", "left_semi")
     found = segment_sections(typed, dictionary).where(F.col("section_id").isNotNull()) \
         .select("doc_id").distinct()
     return typed.join(found, "doc_id", "left_anti").select(
@@ -106,6 +108,7 @@ def rule_hit_counts(notes: DataFrame, rules: DataFrame) -> DataFrame:
     hits = src.select(F.explode(counts).alias("h")).where(F.col("h.n") > 0) \
         .groupBy(F.col("h.rule_id").alias("rule_id")) \
         .agg(F.sum("h.n").cast("long").alias("n_matches"), _count("n_notes"))
+    # The rule set was size-checked by collect_rules above.
     return F.broadcast(rules.select("rule_id", "label")).join(hits, "rule_id", "left").select(
         "rule_id", "label", F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"),
         F.coalesce("n_notes", F.lit(0)).cast("long").alias("n_notes"))
@@ -131,7 +134,7 @@ def candidate_headings(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
                        lambda l: F.lower(F.trim(F.substring_index(l, ":", 1), F.lit(LINE_BLANK))))
     picked = F.filter(keys, lambda k: (F.length(k) > 0) & k.rlike(CANDIDATE_KEY))
     cands = annotatable(notes).select("doc_id", "doc_type", F.explode(picked).alias("candidate"))
-    known = F.broadcast(dictionary.select("doc_type", F.col("heading").alias("candidate")))
+    known, _ = bounded_broadcast(dictionary.select("doc_type", F.col("heading").alias("candidate")))
     missing = cands.join(known, ["doc_type", "candidate"], "left_anti")
     per_note = missing.groupBy("doc_id", "doc_type", "candidate").agg(_count("n"))
     return per_note.groupBy("doc_type", "candidate").agg(
@@ -209,6 +212,7 @@ def approx_distinct_phi_values(groups: DataFrame, rsd: float = 0.01) -> DataFram
     """
     g = groups.select("label", "span_text").persist(StorageLevel.MEMORY_AND_DISK)
     est = g.groupBy("label").agg(F.approx_count_distinct("span_text", rsd).alias("est"), _count("n_groups"))
+    # One row per label, and labels are few by nature.
     small = est.where(F.col("est") < EXACT_BELOW).select("label")
     exact = g.join(F.broadcast(small), "label").select("label", "span_text").distinct() \
         .groupBy("label").agg(_count("exact"))
@@ -249,7 +253,7 @@ def validate_note_events(note_events: DataFrame, dictionary: DataFrame) -> DataF
         F.count(F.lit(1)).cast("int").alias("n_copies"), F.first("doc_type").alias("doc_type"),
         F.first("null_text").alias("null_text"), F.first("blank_text").alias("blank_text"),
         F.first("flagged_error").alias("flagged_error"))
-    types = F.broadcast(dictionary_types(dictionary).withColumn("known", F.lit(True)))
+    types, _ = bounded_broadcast(dictionary_types(dictionary).withColumn("known", F.lit(True)))
     flagged = per.join(types, "doc_type", "left").select(
         "row_id", "n_copies", (F.col("n_copies") > 1).alias("repeated"), "null_text", "blank_text",
         F.col("known").isNull().alias("no_dictionary_type"), "flagged_error")
