@@ -16,7 +16,11 @@ def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -
     Returns the (possibly hinted) frame and whether it will be broadcast.
     The count runs on the side table only, which is small by design.
     """
-    n = side.count()
-    if n <= max_rows:
+    return broadcast_if(side, side.count(), max_rows)
+
+
+def broadcast_if(side: DataFrame, n_rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Like ``bounded_broadcast`` for a side whose row count is already known."""
+    if n_rows <= max_rows:
         return F.broadcast(side), True
     return side, False

@@ -18,17 +18,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notespark.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from notespark.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if
 from notespark.operators.phi_terms import USABLE_TERMS_SQL
 from notespark.operators.tokens import TOKENS_SQL, token_rows
 
 DICTIONARY_LAYER = "dictionary"
 
 
-def longest_term(terms: DataFrame) -> int:
-    """Number of tokens of the longest normalised term (0 when there are none)."""
-    row = terms.agg(F.max("n_tokens").alias("k")).first()
-    return int(row.k or 0)
+def term_stats(terms: DataFrame) -> tuple[int, int]:
+    """Row count and token count of the longest normalised term, in one pass."""
+    row = terms.agg(F.count(F.lit(1)).alias("n"), F.max("n_tokens").alias("k")).first()
+    return int(row.n or 0), int(row.k or 0)
 
 
 def term_match_rows(notes: DataFrame, terms: DataFrame,
@@ -37,7 +37,7 @@ def term_match_rows(notes: DataFrame, terms: DataFrame,
 
     ``terms`` are the normal-form rows of ``load_phi_terms``.
     """
-    k_max = longest_term(terms)
+    n_terms, k_max = term_stats(terms)
     toks = token_rows(notes).withColumn("low", F.lower("token"))
     if k_max == 0:
         return toks.select("doc_id", F.lit(None).cast("string").alias("term"),
@@ -51,7 +51,7 @@ def term_match_rows(notes: DataFrame, terms: DataFrame,
             .withColumn(f"gap{j}", F.lead("gap", j).over(w)) \
             .withColumn(f"end{j}", F.lead("span_end", j).over(w))
 
-    side, small = bounded_broadcast(terms.select("term", "label"), max_broadcast_terms)
+    side, small = broadcast_if(terms.select("term", "label"), n_terms, max_broadcast_terms)
     if small:
         # Only tokens that begin some term can begin a match.
         starts = F.broadcast(terms.select(F.split("term", " ")[0].alias("low")).distinct())

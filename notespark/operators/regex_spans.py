@@ -55,11 +55,11 @@ def rule_spans(matches: Column, gap_lens: Column, rule_id: int, label: str) -> C
 
 def collect_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
     """The validated rules as ``(rule_id, label, pattern)``, after a size check."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} pattern rules exceed the supported {MAX_RULES}")
-    return [(r.rule_id, r.label, r.pattern)
-            for r in rules.select("rule_id", "label", "pattern").orderBy("rule_id", "label").collect()]
+    rows = rules.select("rule_id", "label", "pattern").orderBy("rule_id", "label") \
+        .limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} pattern rules; split the rule set")
+    return [(r.rule_id, r.label, r.pattern) for r in rows]
 
 
 def rule_match_rows(notes: DataFrame, rules: DataFrame) -> DataFrame:
