@@ -60,3 +60,19 @@ def test_groups_cover_spans(spark):
               for g in phi_groups(notes, load_phi_rules(rules), load_phi_terms(terms)).orderBy("seq").collect()]
     assert groups == [(0, "NAME", 12, 19, "Ada Roe", 2), (1, "EMAIL", 21, 40, "ada.roe@example.org", 3),
                       (2, "PLACE", 45, 55, "Port Alder", 2), (3, "DATE", 59, 69, "2021-03-04", 1)]
+
+
+def test_group_across_sentences_marks_both(spark):
+    from notespark.plans.annotations import sections_with_sentences, sentences_with_phi
+    from notespark.operators.section_dictionary import load_section_dictionary
+    rules, terms = side(spark)
+    # A made-up note whose name runs across a line break, so one group touches two sentences.
+    notes = spark.createDataFrame([(1, 1, "Plan: call Ada\nRoe today. Fine.\nHistory: none")],
+                                  "doc_id bigint, doc_type int, text string")
+    rows = sorted((r.seq, r.span_text, tuple(r.labels), r.n_groups)
+                  for r in sentences_with_phi(notes, load_phi_rules(rules), load_phi_terms(terms)).collect())
+    assert rows == [(0, "Plan: call Ada", ("NAME",), 1), (1, "Roe today.", ("NAME",), 1)]
+    d = spark.createDataFrame([(3, 1, "plan"), (1, 1, "history")], "section_id int, doc_type int, heading string")
+    placed = sorted((r.sentence_seq, r.section_seq, r.section_id)
+                    for r in sections_with_sentences(notes, load_section_dictionary(d)).collect())
+    assert placed == [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 1, 1)]
