@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from notespark.llm.storage import table, written
-from notespark.llm.token_ids import TokenIds, slices, tokenizer_path
+from notespark.llm.token_ids import encoder, slices, tokenizer_path
 
 CAPACITY = 2048
 RANK_GROUPS = 1024
@@ -37,11 +37,11 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
     gives one piece with the end id alone.  ``keep_ids`` adds the column ``ids``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(vocabulary)
+        shared = encoder(vocabulary)
         for batch in batches:
             for first, n in slices(batch["text"]):
                 some = batch.slice(first, n)
-                ids, offsets = encoder.encode(some["text"])
+                ids, offsets = shared.encode(some["text"])
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 offsets = offsets + np.arange(n + 1)
                 rows = []

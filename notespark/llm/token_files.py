@@ -25,12 +25,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from notespark.llm.storage import files, put_file, shared_folder, table
-from notespark.llm.token_ids import TokenIds, slices, tokenizer_path
+from notespark.llm.token_ids import encoder, slices, tokenizer_path
 
 MAGIC = b"DAC1"
 BLOCK = 64
 FILE_IDS = 8_000_000
 """A file is closed once it holds this many ids."""
+STRETCH = 500_000
+"""Ids that are read at once when all documents of a file are wanted."""
 MANIFEST = "file string, first_doc long, n_docs long, n_tokens long"
 
 
@@ -91,11 +93,15 @@ class TokenFile:
         return rank + np.bitwise_count(bits[byte] & ((1 << (at & 7)) - 1).astype(np.uint8))
 
     def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(document id, start within the file, ids) of each document."""
-        start = 0
-        for doc, end in zip(self.doc_ids.tolist(), self.ends.tolist()):
-            yield doc, start, self.tokens(np.arange(start, end))
-            start = end
+        """(document id, start within the file, ids) of each document, read in stretches of whole documents."""
+        starts = np.concatenate([[0], self.ends[:-1]])
+        first = 0
+        while first < len(self.ends):
+            last = max(first + 1, int(np.searchsorted(self.ends, starts[first] + STRETCH, side="right")))
+            ids = self.tokens(np.arange(starts[first], self.ends[last - 1]))
+            for doc, a, b in zip(*(x[first:last].tolist() for x in (self.doc_ids, starts, self.ends))):
+                yield doc, a, ids[a - starts[first]:b - starts[first]]
+            first = last
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int) -> DataFrame:
@@ -109,7 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, n_files = TokenIds(vocabulary), TaskContext.get().partitionId(), 0
+        shared, part, n_files = encoder(vocabulary), TaskContext.get().partitionId(), 0
         docs, ids, ends, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
@@ -124,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         for batch in batches:
             for start, length in slices(batch["text"]):
                 some = batch.slice(start, length)
-                found, offsets = encoder.encode(some["text"])
+                found, offsets = shared.encode(some["text"])
                 ids.append(np.insert(found, offsets[1:], end_id))
                 ends.append(size + offsets[1:] + np.arange(1, length + 1))
                 docs.append(some["doc_id"].to_numpy())

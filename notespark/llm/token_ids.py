@@ -3,12 +3,13 @@
 Running a vocabulary over every text repeats the same work for every word.  Here
 a text is cut before each space that follows a non-space character.  Byte-level
 and word-end vocabularies always start a new piece there, so the ids of a text
-are the ids of its pieces in order.  Each task encodes a distinct piece once and
+are the ids of its pieces in order.  Each worker encodes a distinct piece once and
 keeps its ids in a cache of bounded size.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 CUT = "\x1e"
 """Marks the cuts; a text that holds this character itself is encoded in one piece."""
 SPACE = r"\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}"
-CACHED_PIECES = 600_000
-"""A task empties its cache of pieces beyond this number."""
+CACHED_PIECES = 1_000_000
+"""A worker empties its cache of pieces beyond this number."""
 BATCH_BYTES = 8_000_000
 """Texts are encoded in slices of about this many bytes, so memory is bounded."""
 
@@ -40,8 +41,14 @@ def slices(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int
         start = max(stop, start + 1)
 
 
+@functools.lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> TokenIds:
+    """The encoder of a vocabulary; all tasks that a Python worker runs share it."""
+    return TokenIds(vocabulary)
+
+
 class TokenIds:
-    """Encodes Arrow string arrays; one instance serves all batches of a task.
+    """Encodes Arrow string arrays.
 
     Words of letters alone go straight to the vocabulary's model, which skips
     most of the library's cost for a piece; all other pieces take its full path."""
