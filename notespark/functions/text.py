@@ -17,6 +17,8 @@ BLANK = " \t\r\n"
 LINE_BLANK = " \t\r"
 # A word token: a maximal run of Unicode letters and numbers.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# Characters of a block of a long text.
+BLOCK = 2048
 # One sentence piece: shortest prefix ending in terminal punctuation plus
 # following blanks, in a line feed, or at the end of the text.
 SENTENCE_PIECE_PATTERN = r"(?s).*?(?:[.!?][ \t\r\n]+|\n|\z)"
@@ -51,17 +53,18 @@ def tail_from(text: Column, begin: Column) -> Column:
     return F.substr(text, begin + 1)
 
 
-def running_ends(lengths: Column) -> Column:
-    """Prefix sums of a short int array: element i is the sum of elements 0..i.
+def text_blocks(text: Column) -> Column:
+    """``text`` cut into blocks of ``BLOCK`` characters, for many cuts of one long text."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int")),
+                       lambda i: F.substring(text, i * BLOCK + 1, F.lit(BLOCK)))
 
-    Meant for arrays with few elements (sections, pattern matches per
-    rule); long arrays are exploded and summed with a window instead.
-    """
-    return F.aggregate(
-        lengths,
-        F.array().cast("array<int>"),
-        lambda acc, x: F.array_append(acc, F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)) + x),
-    )
+
+def cut_blocks(blocks: Column, begin: Column, end: Column) -> Column:
+    """The text between two offsets.  Reads only the blocks it lies in, so the cost of a
+    cut does not grow with its place in the text, as that of ``substring`` does."""
+    first = F.floor(begin / BLOCK).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+    return F.substring(near, begin - first * BLOCK + 1, end - begin)
 
 
 def lstrip_len(piece: Column, chars: str = BLANK) -> Column:

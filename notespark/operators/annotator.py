@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Annotator = Callable[[int, int | None, str | None], Iterable[tuple]]
 
@@ -26,7 +27,7 @@ def apply_annotator(notes: DataFrame, factory: Callable[[], Annotator], schema:
 
     The callable returns zero or more tuples matching ``schema``.
     """
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         annotate = factory()
@@ -44,37 +45,29 @@ def apply_annotator(notes: DataFrame, factory: Callable[[], Annotator], schema:
 class TermListAnnotator:
     """Example annotator: whole-word term matches from a side file.
 
-    The side file holds ``term<TAB>label`` lines; matching ignores case.
-    The automaton is built once per task and reused for every note.
+    The side file holds ``term<TAB>label`` lines.  A term matches a run of words
+    that are equal to its own in lower case, whatever stands between them; nested
+    matches are kept.  The list is read once per task and reused for every note.
     """
 
     def __init__(self, path: str):
-        import ahocorasick
         import regex
-        self._word = regex.compile(r"[\p{L}\p{N}]")
-        self._automaton = ahocorasick.Automaton()
+        self._word = regex.compile(r"[\p{L}\p{N}]+")
+        # First word -> the other words of its terms -> labels.
+        self._terms: dict[str, dict[tuple[str, ...], set[str]]] = {}
         with open(path, encoding="utf-8") as fh:
             for line in fh:
                 term, _, label = line.rstrip("\n").partition("\t")
-                if term:
-                    key = term.lower()
-                    labels = self._automaton.get(key, (key, set()))[1]
-                    labels.add(label)
-                    self._automaton.add_word(key, (key, labels))
-        self._automaton.make_automaton()
+                words = [w.lower() for w in self._word.findall(term)]
+                if words:
+                    self._terms.setdefault(words[0], {}).setdefault(tuple(words[1:]), set()).add(label)
 
     def __call__(self, doc_id: int, doc_type: int | None, text: str | None):
-        if not text:
-            return
-        low = text.lower()
-        if len(low) != len(text):
-            # Lower-casing changed the length; positions would not line up.
-            return
-        for end, (key, labels) in self._automaton.iter(low):
-            begin = end - len(key) + 1
-            if begin > 0 and self._word.match(text[begin - 1]):
-                continue
-            if end + 1 < len(text) and self._word.match(text[end + 1]):
-                continue
-            for label in sorted(labels):
-                yield (doc_id, label, begin, end + 1, text[begin:end + 1])
+        found = list(self._word.finditer(text or ""))
+        words = [m[0].lower() for m in found]
+        for i, word in enumerate(words):
+            for rest, labels in self._terms.get(word, {}).items():
+                if tuple(words[i + 1:i + 1 + len(rest)]) == rest:
+                    begin, end = found[i].start(), found[i + len(rest)].end()
+                    for label in sorted(labels):
+                        yield (doc_id, label, begin, end, text[begin:end])

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notespark.functions.text import cut_blocks, text_blocks
 from notespark.operators.dictionary_spans import annotate_dictionary
 from notespark.operators.merge import merge_phi_spans
 from notespark.operators.regex_spans import annotate_regex
@@ -31,16 +32,18 @@ def phi_groups(notes: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFram
     return merge_phi_spans(detect_phi(notes, rules, terms))
 
 
-def mask_text(text: Column, groups: Column) -> Column:
-    """Replace each ``struct(span_begin, span_end, label)`` of sorted ``groups``."""
+def mask_text(text: Column, blocks: Column, groups: Column) -> Column:
+    """Replace each ``struct(span_begin, span_end, label)`` of sorted ``groups``.
+
+    ``blocks`` is the materialised ``text_blocks`` of ``text``."""
     def prev_end(i):
         return F.when(i == 0, F.lit(0)).otherwise(groups[i - 1]["span_end"])
     pieces = F.transform(groups, lambda g, i: F.concat(
-        F.substring(text, prev_end(i) + 1, g["span_begin"] - prev_end(i)),
+        cut_blocks(blocks, prev_end(i), g["span_begin"]),
         F.lit("["), g["label"], F.lit("]")))
     last = F.coalesce(F.try_element_at(groups, F.lit(-1))["span_end"], F.lit(0))
     return F.when(F.size(groups) == 0, text).otherwise(
-        F.concat(F.array_join(pieces, ""), F.substr(text, last + 1)))
+        F.concat(F.array_join(pieces, ""), cut_blocks(blocks, last, F.length(text))))
 
 
 def apply_groups(notes: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -50,8 +53,9 @@ def apply_groups(notes: DataFrame, groups: DataFrame, key: str = "doc_id") -> Da
     joined = notes.join(per_note.hint("shuffle_hash"), key, "left")
     empty = F.array().cast("array<struct<span_begin:int,span_end:int,label:string>>")
     joined = joined.withColumn("groups", F.coalesce(F.col("groups"), empty))
+    joined = joined.withColumn("blocks", F.when(F.size("groups") > 0, text_blocks(F.col("text"))))
     return joined.withColumn("n_redactions", F.size("groups").cast("int")) \
-        .withColumn("text", mask_text(F.col("text"), F.col("groups"))).drop("groups")
+        .withColumn("text", mask_text(F.col("text"), F.col("blocks"), F.col("groups"))).drop("groups", "blocks")
 
 
 def deidentify(notes: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:

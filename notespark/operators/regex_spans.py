@@ -15,20 +15,16 @@ points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notespark.functions.text import running_ends
 from notespark.sources.notes import annotatable
 
 # Rules folded into one projection; more rules mean more passes.
 MAX_RULES_PER_PASS = 64
-# A rule set is collected to build the expressions; refuse absurd sizes.
-MAX_RULES = 100_000
-
 SPAN_SCHEMA = "doc_id BIGINT, layer STRING, label STRING, span_begin INT, span_end INT, span_text STRING"
 REGEX_LAYER = "regex"
-MATCH_ARRAY_TYPE = "array<struct<rule_id:int,label:string,span_begin:int,span_end:int,span_text:string>>"
+PIECES_TYPE = "array<struct<rule_id:int,label:string,pieces:array<struct<gap:int,text:string>>>>"
 
 
 def rule_match_columns(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -38,34 +34,29 @@ def rule_match_columns(text: Column, pattern: str) -> tuple[Column, Column]:
     return matches, gap_lens
 
 
-def rule_spans(matches: Column, gap_lens: Column, rule_id: int, label: str) -> Column:
-    """``array<struct<rule_id, label, span_begin, span_end, span_text>>`` of one rule.
+def rule_pieces(matches: Column, gap_lens: Column, rule_id: int, label: str) -> Column:
+    """One rule's matches with the length of the text before each, as an array of one struct.
 
-    ``matches`` and ``gap_lens`` must be materialised columns: they are
-    only ever passed as array inputs, never referenced inside a lambda,
-    so each is evaluated once per note.
-    """
-    steps = F.zip_with(F.slice(gap_lens, 1, F.size(matches)), matches, lambda g, m: g + F.length(m))
-    spans = F.zip_with(matches, running_ends(steps), lambda m, e: F.struct(
-        F.lit(rule_id).alias("rule_id"), F.lit(label).alias("label"),
-        (e - F.length(m)).alias("span_begin"), e.alias("span_end"), m.alias("span_text")))
-    # No match (or no text) gives an empty array, never null, so rules can be flattened.
-    return F.coalesce(spans, F.array().cast(MATCH_ARRAY_TYPE))
+    A rule without a match gives an empty array.  ``matches`` and ``gap_lens`` must
+    be materialised columns, so that each is evaluated once per note.  An empty match
+    at the start of a text has no gap of its own and gets one of length 0."""
+    gaps = F.when(F.size(gap_lens) > F.size(matches), gap_lens).otherwise(F.concat(F.array(F.lit(0)), gap_lens))
+    pieces = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("text")))
+    rule = F.struct(F.lit(rule_id).alias("rule_id"), F.lit(label).alias("label"), pieces.alias("pieces"))
+    return F.when(F.size(matches) > 0, F.array(rule)).otherwise(F.array().cast(PIECES_TYPE))
 
 
 def collect_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
-    """The validated rules as ``(rule_id, label, pattern)``, after a size check."""
-    rows = rules.select("rule_id", "label", "pattern").orderBy("rule_id", "label") \
-        .limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} pattern rules; split the rule set")
-    return [(r.rule_id, r.label, r.pattern) for r in rows]
+    """The validated rules as ``(rule_id, label, pattern)``."""
+    return [(r.rule_id, r.label, r.pattern) for r in
+            rules.select("rule_id", "label", "pattern").orderBy("rule_id", "label").collect()]
 
 
 def rule_match_rows(notes: DataFrame, rules: DataFrame) -> DataFrame:
     """Every match of every rule: ``doc_id, rule_id, label, span_begin, span_end, span_text``.
 
-    Identical spans of different rules are all kept.
+    Identical spans of different rules are all kept.  Empty matches, which a pattern
+    such as a look-ahead can give, are no spans.
     """
     src = annotatable(notes).select("doc_id", "text")
     rule_list = collect_rules(rules)
@@ -82,11 +73,16 @@ def rule_match_rows(notes: DataFrame, rules: DataFrame) -> DataFrame:
             _, g = rule_match_columns(F.col("text"), pattern)
             gaps.append(F.when(F.size(f"m{i}") > 0, g).alias(f"g{i}"))
         raw = found_m.select("doc_id", *[f"m{i}" for i in range(len(chunk))], *gaps)
-        arrays = [rule_spans(F.col(f"m{i}"), F.col(f"g{i}"), rid, label)
+        arrays = [rule_pieces(F.col(f"m{i}"), F.col(f"g{i}"), rid, label)
                   for i, (rid, label, _) in enumerate(chunk)]
-        found = raw.select("doc_id", F.explode(F.flatten(F.array(*arrays))).alias("m"))
-        passes.append(found.select("doc_id", "m.rule_id", "m.label", "m.span_begin",
-                                   "m.span_end", "m.span_text"))
+        found = raw.select("doc_id", F.explode_outer(F.flatten(F.array(*arrays))).alias("rule")).select(
+            "doc_id", "rule.rule_id", "rule.label", F.posexplode("rule.pieces").alias("i", "m"))
+        # A match ends where the texts before it and the matches so far end.
+        order = Window.partitionBy("doc_id", "rule_id", "label").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+        end = F.sum(F.col("m.gap") + F.length("m.text")).over(order).cast("int")
+        passes.append(found.withColumn("span_end", end).where(F.length("m.text") > 0).select(
+            "doc_id", "rule_id", "label", (F.col("span_end") - F.length("m.text")).alias("span_begin"),
+            "span_end", F.col("m.text").alias("span_text")))
     if not passes:
         return src.sparkSession.createDataFrame(
             [], "doc_id BIGINT, rule_id INT, label STRING, span_begin INT, span_end INT, span_text STRING")

@@ -109,7 +109,9 @@ def segment_sections(notes: DataFrame, dictionary: DataFrame,
     text = F.col("text")
     bounded = with_heads.select("doc_id", "text", section_bounds(F.col("heads")).alias("bounds"))
     arr = bounded.select("doc_id", cut_sections(text, F.col("bounds")).alias("s"))
-    return arr.select("doc_id", F.posexplode("s").alias("seq", "x")).select(
+    # Every note here has a section, so the outer form keeps the same rows.  The plain
+    # one adds a not-empty filter that repeats the whole heading search.
+    return arr.select("doc_id", F.posexplode_outer("s").alias("seq", "x")).select(
         "doc_id", F.col("seq").cast("int").alias("seq"),
         F.col("x.section_id").alias("section_id"), F.col("x.span_begin").alias("span_begin"),
         F.col("x.span_end").alias("span_end"), F.col("x.span_text").alias("span_text"))

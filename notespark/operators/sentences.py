@@ -26,7 +26,7 @@ def segment_sentences(notes: DataFrame) -> DataFrame:
     """One row per sentence: ``doc_id, seq, span_begin, span_end, span_text``."""
     pieces = annotatable(notes).select(
         "doc_id",
-        F.posexplode(F.regexp_extract_all("text", F.lit(SENTENCE_PIECE_PATTERN), 0)).alias("i", "piece"))
+        F.posexplode_outer(F.regexp_extract_all("text", F.lit(SENTENCE_PIECE_PATTERN), 0)).alias("i", "piece"))
     w = Window.partitionBy("doc_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     n = F.length("piece")
     keep = rstrip_len(F.col("piece")) > lstrip_len(F.col("piece"))

@@ -29,13 +29,15 @@ def token_rows(notes: DataFrame) -> DataFrame:
     raw = annotatable(notes).select("doc_id", toks.alias("toks"), gaps.alias("gaps"))
     arr = raw.select("doc_id", F.arrays_zip(
         F.col("toks").alias("token"), F.slice("gaps", 1, F.size("toks")).alias("gap")).alias("z"))
-    rows = arr.select("doc_id", F.posexplode("z").alias("seq", "t"))
+    # The outer form avoids a not-empty filter that repeats the token search; notes
+    # without a token give one row without a position, which goes below.
+    rows = arr.select("doc_id", F.posexplode_outer("z").alias("seq", "t"))
     w = Window.partitionBy("doc_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("t.gap") + F.length("t.token")).over(w)
-    return rows.select(
+    return rows.withColumn("end", end).where("seq is not null").select(
         "doc_id", F.col("seq").cast("int").alias("seq"),
-        (end - F.length("t.token")).cast("int").alias("span_begin"),
-        end.cast("int").alias("span_end"),
+        (F.col("end") - F.length("t.token")).cast("int").alias("span_begin"),
+        F.col("end").cast("int").alias("span_end"),
         F.col("t.token").alias("token"), F.col("t.gap").alias("gap"))
 
 

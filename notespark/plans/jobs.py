@@ -48,7 +48,7 @@ def csv_sections_export_job(spark: SparkSession, csv_path: str, section_refs: Da
     """Gzipped multi-line CSV notes -> sections (all as type 1) -> one CSV file."""
     if _exists(spark, destination) and not overwrite:
         raise FileExistsError(destination)
-    raw = read_csv_notes(spark, csv_path)
+    raw = read_csv_notes(spark, csv_path, {"row_id": "bigint", "text": "string"})
     notes = spread_distinct(default_doc_type(project_by_name(raw, "row_id", "text")), n_tasks)
     sections = segment_sections(notes, load_section_dictionary(section_refs))
     export_single_file(sections, destination, staging_folder, ["doc_id", "seq"], overwrite)

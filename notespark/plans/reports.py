@@ -10,6 +10,8 @@ or category) is pre-aggregated in every task before it is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from notespark.functions.text import BLANK, LINE_BLANK
 from notespark.operators.deid import apply_groups, phi_groups
 from notespark.operators.dictionary_spans import term_match_rows
 from notespark.operators.placement import locate_in_tiles
-from notespark.operators.regex_spans import collect_rules
+from notespark.operators.regex_spans import MAX_RULES_PER_PASS, collect_rules
 from notespark.operators.section_dictionary import dictionary_types
 from notespark.operators.sections import segment_sections
 from notespark.operators.sentences import segment_sentences
@@ -102,10 +104,13 @@ def rule_hit_counts(notes: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule_list = collect_rules(rules)
     src = annotatable(notes).select("doc_id", "text")
-    counts = F.array(*[F.struct(F.lit(rid).alias("rule_id"),
-                                F.size(F.regexp_extract_all("text", F.lit(p), 0)).alias("n"))
-                       for rid, _, p in rule_list]) if rule_list else F.array()
-    hits = src.select(F.explode(counts).alias("h")).where(F.col("h.n") > 0) \
+    whole = lambda pattern: F.filter(F.regexp_extract_all("text", F.lit(pattern), 0), lambda m: m != "")
+    counts = [F.array(*[F.struct(F.lit(rid).alias("rule_id"), F.size(whole(p)).alias("n"))
+                        for rid, _, p in rule_list[i:i + MAX_RULES_PER_PASS]])
+              for i in range(0, len(rule_list), MAX_RULES_PER_PASS)]
+    none = F.array().cast("array<struct<rule_id:int,n:int>>")
+    passes = [src.select(F.explode(c).alias("h")) for c in counts or [none]]
+    hits = reduce(DataFrame.unionByName, passes).where(F.col("h.n") > 0) \
         .groupBy(F.col("h.rule_id").alias("rule_id")) \
         .agg(F.sum("h.n").cast("long").alias("n_matches"), _count("n_notes"))
     # The rule set was size-checked by collect_rules above.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Fractions of a second may be missing in an export.
+READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 # Column types of a note export; names are matched case-insensitively.
 NOTE_EXPORT_TYPES = {
@@ -45,7 +47,7 @@ def typed(c: Column, type_name: str) -> Column:
     if type_name == "date":
         return F.to_date(c, DATE_FORMAT)
     if type_name == "timestamp":
-        return F.to_timestamp(c, TIMESTAMP_FORMAT)
+        return F.to_timestamp(c, READ_TIMESTAMP_FORMAT)
     return c.cast(type_name)
 
 

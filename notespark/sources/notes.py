@@ -31,7 +31,7 @@ def _dedupe_packed(df: DataFrame, n_tasks: int | None = None) -> DataFrame:
     packed = df.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct(*rest).alias("_note"))
     unique = packed.dropDuplicates(["doc_id"])
     if n_tasks:
-        unique = unique.repartition(int(n_tasks), "doc_id")
+        unique = unique.coalesce(int(n_tasks))  # joins tasks of the same shuffle
     return unique.select("doc_id", *[F.col(f"_note.`{c}`").alias(c) for c in rest])
 
 
@@ -106,7 +106,7 @@ def annotatable(notes: DataFrame) -> DataFrame:
 
 
 def spread_distinct(notes: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Keep one copy of each note and spread the notes over ``n_tasks`` tasks by ``doc_id``.
+    """Keep one copy of each note and spread the notes over at most ``n_tasks`` tasks by ``doc_id``.
 
     Copies are dropped with partial aggregation first, so a heavily
     repeated note never floods one task; the task count, when given, is

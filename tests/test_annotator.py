@@ -1,4 +1,8 @@
-from notespark.operators.annotator import apply_annotator
+from decimal import Decimal
+
+from notespark.operators.annotator import TermListAnnotator, apply_annotator
+from notespark.operators.dictionary_spans import annotate_dictionary
+from notespark.operators.phi_terms import load_phi_terms
 
 
 class CountingAnnotator:
@@ -41,3 +45,23 @@ def test_annotator_errors_fail_the_job(spark):
         assert "annotator failed" in str(e)
     else:
         raise AssertionError("the job should fail")
+
+
+def test_term_list_annotator_matches_words_whatever_their_case_and_spacing(spark, tmp_path):
+    terms = tmp_path / "terms"
+    terms.write_text("ada roe\tNAME\nroe\tNAME\n", encoding="utf-8")  # invented names
+    annotate = TermListAnnotator(str(terms))
+    texts = ["Ada Roe", "\u0130. ADA  Roe", "Adam Roe", None]
+    found = [[(b, e) for _, _, b, e, _ in annotate(1, 1, t)] for t in texts]
+    assert found == [[(0, 7), (4, 7)], [(3, 11), (8, 11)], [(5, 8)], []]
+    notes = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "doc_id bigint, doc_type int, text string")
+    usable = load_phi_terms(spark.createDataFrame([("Ada Roe", "NAME", "l"), ("roe", "NAME", "l")],
+                                                  "term string, label string, list_name string"))
+    spans = {(r.doc_id, r.span_begin, r.span_end) for r in annotate_dictionary(notes, usable).collect()}
+    assert spans == {(i, b, e) for i, own in enumerate(found) for b, e in own}
+
+
+def test_schema_may_hold_types_with_commas(spark):
+    notes = spark.createDataFrame([(1, 1, "a")], "doc_id bigint, doc_type int, text string")
+    rows = apply_annotator(notes, lambda: lambda i, t, x: [(i, Decimal("1.25"))], "doc_id BIGINT, v DECIMAL(10,2)").collect()
+    assert rows[0].v == Decimal("1.25")

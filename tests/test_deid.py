@@ -1,6 +1,7 @@
 from notespark.operators.deid import deidentify, phi_groups
 from notespark.operators.phi_rules import load_phi_rules, phi_rule_rejects
 from notespark.operators.phi_terms import load_phi_terms, term_label_conflicts, term_rejects
+from notespark.operators.regex_spans import annotate_regex
 
 # Made-up rules, terms and identifiers for the tests.
 RULES = [(1, "email", r"[\p{L}0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
@@ -76,3 +77,24 @@ def test_group_across_sentences_marks_both(spark):
     placed = sorted((r.sentence_seq, r.section_seq, r.section_id)
                     for r in sections_with_sentences(notes, load_section_dictionary(d)).collect())
     assert placed == [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 1, 1)]
+
+
+def test_empty_matches_are_no_spans_and_move_no_label(spark):
+    # Invented text; the look-ahead and the word edge match without taking a character.
+    notes = spark.createDataFrame([(1, 1, "Ada 12 met Ada 34")], "doc_id bigint, doc_type int, text string")
+    rules = spark.createDataFrame([(1, "X", "(?=Ada)"), (2, "D", "[0-9]+"), (3, "Y", r"\b|met")],
+                                  "rule_id int, label string, pattern string")
+    spans = {(r.label, r.span_begin, r.span_end) for r in annotate_regex(notes, rules).collect()}
+    assert {s for s in spans if s[0] != "Y"} == {("D", 4, 6), ("D", 15, 17)}
+    assert all(e > b for _, b, e in spans)
+    no_terms = load_phi_terms(spark.createDataFrame([], "term string, label string, list_name string"))
+    assert deidentify(notes, rules.where("rule_id < 3"), no_terms).first().text == "Ada [D] met Ada [D]"
+
+
+def test_a_note_with_very_many_matches_is_masked_in_order(spark):
+    text = "".join(f"w{i % 7} " for i in range(6000))
+    notes = spark.createDataFrame([(1, 1, text)], "doc_id bigint, doc_type int, text string")
+    rules = spark.createDataFrame([(1, "D", "[0-9]")], "rule_id int, label string, pattern string")
+    no_terms = load_phi_terms(spark.createDataFrame([], "term string, label string, list_name string"))
+    row = deidentify(notes, rules, no_terms).first()
+    assert (row.text, row.n_redactions) == ("w[D] " * 6000, 6000)

@@ -1,4 +1,7 @@
 """Plan checks: annotation stays in the JVM, and notes are shuffled once."""
+from notespark.operators.section_dictionary import load_section_dictionary
+from notespark.operators.sections import segment_sections
+from notespark.operators.tokens import tokenize_notes
 from notespark.plans import queries as q
 
 
@@ -34,3 +37,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     for schema in schemas:
         assert sorted(f.split(":")[0] for f in schema.split(",")) == ["category", "doc_type", "row_id", "text"]
     assert "PushedFilters: [IsNotNull(row_id)]" in plan
+
+
+def test_searches_below_an_explode_run_once(spark):
+    notes = spark.createDataFrame([(1, 1, "Plan: a")], "doc_id bigint, doc_type int, text string")
+    refs = load_section_dictionary(spark.createDataFrame([(7, 1, "plan")], "section_id int, doc_type int, heading string"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(segment_sections(notes, refs)).count("substring_index(") == 1
+    assert plan(tokenize_notes(notes)).count("regexp_extract_all(") == 1
