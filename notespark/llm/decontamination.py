@@ -31,13 +31,11 @@ FEATURES = 1 << 15
 DIRECTIONS, SPARE = 48, 16
 SAMPLE_DOCS = 3000
 """Documents that the latent directions are fitted on, at most."""
-ITEMS_AT_ONCE = 5000
+ITEMS_AT_ONCE = 1000
 """Larger benchmarks are searched in several runs over the documents."""
-COSINE = 0.75
-SHARED_WORDS = 7
-"""A candidate passage has this many words of the item, in any order."""
-KNOWN_WEIGHT = 0.6
-"""Passages with less of their squared weight in words of the benchmark are not projected."""
+COSINE = 0.6
+KNOWN_WEIGHT = 0.5
+"""A candidate passage has this share of its squared weight in words of the item."""
 COPIED, PARAPHRASED, ANSWER_WORDS, ANSWER_SHARE = 0.8, 0.55, 5, 0.6
 """Shares of an item's words, in order, that count alone or with its answer."""
 SLICE_BYTES = 1_000_000
@@ -100,24 +98,24 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
 
 
-def common_words(item: np.ndarray, text: np.ndarray) -> int:
+def common_words(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, a bit per word of ``item``."""
-    text = text[np.isin(text, item)]
     where: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
+    for i, word in enumerate(item):
         where[word] = where.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     row = full
-    for word in text.tolist():
-        hit = row & where.get(word, 0)
-        if hit:
+    for word in text:
+        if word in where:
+            hit = row & where[word]
             row = (row + hit | row - hit) & full
     return len(item) - row.bit_count()
 
 
-def leaked_share(item: np.ndarray, text: np.ndarray) -> float:
+def leaked_share(item: list[int], text: list[int]) -> float:
     """Share of the item's words that ``text`` has in order; 0 if that is too little to count."""
-    if np.isin(item, text).sum() < PARAPHRASED * len(item):
+    there = set(text)
+    if sum(word in there for word in item) < PARAPHRASED * len(item):
         return 0.0
     share = common_words(item, text) / len(item)
     if share >= COPIED:
@@ -239,7 +237,11 @@ def searcher(shared):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, squares, items, ids, targets, target_item, target_first = shared.value
-        hasher, known = Words(), [frozenset(item.tolist()) for item in items]
+        hasher, listed = Words(), [item.tolist() for item in items]
+        has = np.zeros((len(items), FEATURES + 1), bool)  # which words an item has
+        for k, item in enumerate(items):
+            has[k, features(item)] = True
+        weights = np.append(squares[:, 0], 0)
         for batch in batches:
             for start, n in slices(batch["text"], SLICE_BYTES):
                 words, offsets = hasher.of(batch["text"].slice(start, n))
@@ -250,21 +252,23 @@ def searcher(shared):
                 # A row of places for each passage; the last place stands for no word.
                 place = at[:, None] + np.arange(2 * STEP)
                 place = np.where(place < np.diff(offsets)[text][:, None], offsets[text][:, None] + place, len(found))
+                own = np.append(found, FEATURES)[place]
                 for a in range(0, len(near), 4096):
-                    rows = unit(vectors[np.append(found, FEATURES)[place[a:a + 4096]]].sum(1))
-                    for row, target in np.argwhere(rows @ targets.T >= COSINE).tolist():
-                        i, k = int(text[a + row]), int(target_item[target])
-                        own = words[offsets[i] + at[a + row]:min(offsets[i] + at[a + row] + 2 * STEP, offsets[i + 1])]
-                        if sum(w in known[k] for w in own.tolist()) < min(SHARED_WORDS, len(known[k])):
-                            continue
+                    rows = unit(vectors[own[a:a + 4096]].sum(1))
+                    row, target = np.nonzero(rows @ targets.T >= COSINE)
+                    item, row = target_item[target], row + a
+                    part = weights[own[row]]
+                    same = (part * has[item[:, None], own[row]]).sum(1) >= KNOWN_WEIGHT * part.sum(1)
+                    for row, k, first in zip(row[same].tolist(), item[same].tolist(), target_first[target[same]].tolist()):
+                        i = int(text[row])
                         # Where the item would begin, to the nearest step.
-                        begin = int(at[a + row]) - int(target_first[target])
+                        begin = int(at[row]) - first
                         if (i, k, begin // STEP) in tried:
                             continue
                         tried.add((i, k, begin // STEP))
                         low = max(int(offsets[i]) + begin - 2 * STEP, int(offsets[i]))
                         high = min(int(offsets[i]) + begin + len(items[k]) + 2 * STEP, int(offsets[i + 1]))
-                        share = leaked_share(items[k], words[low:high])
+                        share = leaked_share(listed[k], words[low:high].tolist())
                         if share > best.get((i, k), (0, 0))[0]:
                             best[i, k] = share, low - int(offsets[i])
                 if best:
