@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.operators.sections import segment_sections
-from notespark.sources.catalog import checked_table_name
+from notespark.sinks.tables import name_results
 from notespark.sources.notes import spread_distinct
 
 SECTION_COLUMNS = ["doc_id", "seq", "section_id", "span_begin", "span_end", "span_text"]
@@ -51,12 +51,18 @@ def read_sections(spark: SparkSession, state_folder: str) -> DataFrame:
 def incremental_sections_job(spark: SparkSession, note_events: DataFrame, section_refs: DataFrame,
                              state_folder: str, table: str | None = None,
                              n_tasks: int | None = None) -> DataFrame:
-    """Annotate the notes not yet covered and publish them as one new run."""
+    """Annotate the notes not yet covered and publish them as one new run.
+
+    ``table`` names the sections of all runs in the catalog.  Which notes are new is
+    found from their ids, so texts of covered notes are neither moved nor sorted."""
     root = state_folder.rstrip("/")
-    notes = spread_distinct(note_events.select(F.col("row_id").alias("doc_id"), "doc_type", "text"), n_tasks)
+    events = note_events.select(F.col("row_id").alias("doc_id"), "doc_type", "text")
     done = covered_notes(spark, root)
     if done is not None:
-        notes = notes.join(done.withColumnRenamed("row_id", "doc_id"), "doc_id", "left_anti")
+        new = note_events.select(F.col("row_id").alias("doc_id")).distinct().join(
+            done.withColumnRenamed("row_id", "doc_id"), "doc_id", "left_anti")
+        events = events.join(new, "doc_id", "left_semi")
+    notes = spread_distinct(events, n_tasks)
     sections = segment_sections(notes, load_section_dictionary(section_refs))
     result = sections.select(F.lit("result").alias("kind"), F.lit(None).cast("bigint").alias("row_id"),
                              *SECTION_COLUMNS)
@@ -73,5 +79,5 @@ def incremental_sections_job(spark: SparkSession, note_events: DataFrame, sectio
         raise RuntimeError(f"could not publish run {run_id}")
     out = read_sections(spark, root)
     if table:
-        out.createOrReplaceTempView(checked_table_name(table))
+        name_results(spark, table, f"{root}/runs", SECTION_COLUMNS)
     return out

@@ -13,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notespark.operators.deid import apply_groups, phi_groups
+from notespark.operators.deid import apply_groups, deidentify, detect_phi, phi_groups
 from notespark.operators.phi_rules import load_phi_rules
 from notespark.operators.phi_terms import load_phi_terms
 from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.operators.sections import SECTION_SCHEMA, segment_sections
 from notespark.operators.sentences import SENTENCE_SCHEMA, segment_sentences
 from notespark.operators.merge import merge_phi_spans
-from notespark.operators.deid import detect_phi
+from notespark.plans.annotations import assert_release_clean
 from notespark.session import checkpoint_root
 from notespark.sinks.csv import read_csv
 from notespark.sinks.single_file import export_single_file
@@ -28,7 +28,7 @@ from notespark.sinks.text import write_text
 from notespark.sources.avro import read_avro_notes
 from notespark.sources.catalog import checked_table_name, read_table_notes
 from notespark.sources.csv import NOTE_EXPORT_TYPES, read_csv_notes
-from notespark.sources.notes import count_processed, default_doc_type, project_by_name, spread_distinct
+from notespark.sources.notes import count_processed, default_doc_type, distinct_notes, project_by_name, spread_distinct
 from notespark.sources.text import read_text_lines
 
 NLP_SCHEMA = ("doc_id BIGINT, layer STRING, seq INT, label STRING, span_begin INT, span_end INT, "
@@ -146,6 +146,22 @@ def table_deidentify_job(spark: SparkSession, note_events: DataFrame, phi_patter
     return spark.table(table)
 
 
+def release_notes_job(spark: SparkSession, note_events: DataFrame, phi_patterns: DataFrame,
+                      phi_terms: DataFrame, folder: str) -> DataFrame:
+    """Write masked notes to a new folder and release them only if both detectors find nothing more.
+
+    Raises ``ResidualIdentifiersFound`` otherwise; ``folder`` then has no ``released`` part."""
+    rules, terms = load_phi_rules(phi_patterns), load_phi_terms(phi_terms)
+    checked, released = f"{folder.rstrip('/')}/checked", f"{folder.rstrip('/')}/released"
+    deidentify(distinct_notes(note_events), rules, terms).write.parquet(checked)
+    masked = spark.read.parquet(checked)
+    assert_release_clean(detect_phi(masked, rules, terms))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if not path(checked).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(path(checked), path(released)):
+        raise RuntimeError(f"could not release {folder}")
+    return spark.read.parquet(released)
+
+
 def note_nlp_export_job(spark: SparkSession, note_events: DataFrame, section_refs: DataFrame,
                         phi_patterns: DataFrame, phi_terms: DataFrame, staging_folder: str,
                         destination: str, overwrite: bool = False) -> DataFrame:

@@ -262,7 +262,8 @@ def spread_notes(spark: SparkSession, folder: str, n_tasks: int = 16) -> DataFra
 
 
 def counted_notes(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows with a record counter attached; the count is taken by the action that reads them."""
+    """``n_records``: the export rows that one pass over the notes has processed."""
     from notespark.sources.notes import count_processed, project_by_name
-    counted, _ = count_processed(project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type"))
-    return counted
+    counted, seen = count_processed(project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type"))
+    counted.write.format("noop").mode("overwrite").save()
+    return spark.range(1).select(F.lit(int(seen.get["n_records"])).cast("long").alias("n_records"))

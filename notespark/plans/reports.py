@@ -129,7 +129,7 @@ def term_match_frequency(notes: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 # A heading-like key: letters, spaces, '/' and '-' only.
-CANDIDATE_KEY = r"^[\p{L} /-]+$"
+CANDIDATE_KEY = r"^[\p{L} /-]+\z"
 
 
 def candidate_headings(notes: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -33,16 +33,19 @@ from notespark.operators.phi_rules import load_phi_rules
 from notespark.operators.phi_terms import load_phi_terms
 from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.operators.sections import segment_sections
+from notespark.sinks.tables import name_results
 from notespark.sources.notes import spread_distinct
 
 RESULT, COVERAGE = "result", "coverage"
 
 
 def _committed(spark: SparkSession, sink: str, before_batch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(sink)
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A read that fails for another reason fails the batch, which is then run again.
+    if not files.exists(path) or not any(s.getPath().getName().startswith("batch_id=") for s in files.listStatus(path)):
         return None
+    df = spark.read.parquet(sink)
     return df.where(F.col("batch_id") < before_batch)
 
 
@@ -72,9 +75,11 @@ def note_stream(spark: SparkSession, source: str, schema, max_files_per_batch: i
 
 def annotate_stream(stream: DataFrame, sink: str, checkpoint: str,
                     annotate: Callable[[DataFrame], DataFrame],
-                    columns: list[str], trigger_once: bool = False) -> StreamingQuery:
+                    columns: list[str], trigger_once: bool = False, table: str | None = None) -> StreamingQuery:
     """Run ``annotate`` over each batch of new, distinct notes and write to ``sink``.
 
+    ``table`` names the rows of all batches in the catalog.
+
     ``annotate`` takes notes (``doc_id`` and the export's columns) and
     returns rows with ``columns``.
     """
@@ -88,6 +93,8 @@ def annotate_stream(stream: DataFrame, sink: str, checkpoint: str,
         # only those files when they look up notes already written.
         result.unionByName(cover).write.mode("overwrite").partitionBy("kind") \
             .parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        if table:
+            name_results(batch.sparkSession, table, sink, columns)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger_once:
@@ -96,24 +103,25 @@ def annotate_stream(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def stream_segment_sections(stream: DataFrame, section_refs: DataFrame, sink: str,
-                            checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+                            checkpoint: str, trigger_once: bool = False, table: str | None = None) -> StreamingQuery:
     """Keep a sections table current as notes arrive."""
     dictionary = load_section_dictionary(section_refs)
     return annotate_stream(
         stream.select("row_id", "doc_type", "text"), sink, checkpoint,
         lambda notes: segment_sections(notes, dictionary),
-        ["doc_id", "seq", "section_id", "span_begin", "span_end", "span_text"], trigger_once)
+        ["doc_id", "seq", "section_id", "span_begin", "span_end", "span_text"], trigger_once, table)
 
 
 def stream_deidentify_notes(stream: DataFrame, phi_patterns: DataFrame, phi_terms: DataFrame,
-                            sink: str, checkpoint: str, trigger_once: bool = False) -> StreamingQuery:
+                            sink: str, checkpoint: str, trigger_once: bool = False,
+                            table: str | None = None) -> StreamingQuery:
     """Keep a de-identified note table current as notes arrive."""
     rules, terms = load_phi_rules(phi_patterns), load_phi_terms(phi_terms)
 
     def mask(notes: DataFrame) -> DataFrame:
         return apply_groups(notes.select("doc_id", "text"), phi_groups(notes, rules, terms))
     return annotate_stream(stream.select("row_id", "doc_type", "text"), sink, checkpoint, mask,
-                           ["doc_id", "text", "n_redactions"], trigger_once)
+                           ["doc_id", "text", "n_redactions"], trigger_once, table)
 
 
 def stream_phi_counts_hourly(stream: DataFrame, phi_patterns: DataFrame, phi_terms: DataFrame,
@@ -131,7 +139,7 @@ def stream_phi_counts_hourly(stream: DataFrame, phi_patterns: DataFrame, phi_ter
         timed = notes.where(F.col("store_time").isNotNull())
         groups = phi_groups(timed, rules, terms)
         per_note = groups.groupBy("doc_id", "label").agg(F.count(F.lit(1)).alias("n"))
-        hours = timed.select("doc_id", F.date_trunc("hour", "store_time").alias("window_start"))
+        hours = timed.select("doc_id", F.window("store_time", "1 hour")["start"].alias("window_start"))
         return per_note.join(hours, "doc_id").groupBy("window_start", "label").agg(
             F.sum("n").alias("n_groups"), F.count(F.lit(1)).alias("n_notes"))
     return annotate_stream(stream.select("row_id", "doc_type", "store_time", "text"), sink, checkpoint,
