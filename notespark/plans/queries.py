@@ -8,6 +8,8 @@ caller acts on it.
 
 from __future__ import annotations
 
+import secrets as _secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from notespark.operators import tokens as _tokens
 from notespark.operators.merge import merge_phi_spans as _merge
 from notespark.plans import annotations as _ann
 from notespark.plans import reports as _rep
+from notespark.plans import reviews as _reviews
 from notespark.plans.tables import NoteTables
 
 # Section ids pulled out by ``extract_section_text`` unless told otherwise:
@@ -267,3 +270,28 @@ def counted_notes(spark: SparkSession, folder: str) -> DataFrame:
     counted, seen = count_processed(project_by_name(_t(spark, folder).note_events(), "row_id", "text", "doc_type"))
     counted.write.format("noop").mode("overwrite").save()
     return spark.range(1).select(F.lit(int(seen.get["n_records"])).cast("long").alias("n_records"))
+
+
+# Reviews -------------------------------------------------------------------
+
+def section_phi_density(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    notes = t.notes("category")
+    return _reviews.section_phi_density(notes, t.dictionary(), _deid.phi_groups(notes, t.rules(), t.terms()))
+
+
+def sentence_heading_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _reviews.sentence_heading_drift(t.notes(), t.dictionary())
+
+
+def term_list_impact(spark: SparkSession, folder: str, list_name: str = "places") -> DataFrame:
+    t = _t(spark, folder)
+    return _reviews.term_list_impact(t.notes(), t.rules(), t.phi_terms(), list_name)
+
+
+def pseudonymize_notes(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """``key`` keeps codes equal from run to run; without one, each run makes its own."""
+    t = _t(spark, folder)
+    notes = t.notes("subject_id")
+    return _reviews.pseudonymize_notes(notes, _deid.phi_groups(notes, t.rules(), t.terms()), key or _secrets.token_hex(32))
