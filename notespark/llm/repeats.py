@@ -36,6 +36,8 @@ ROUNDS = 8
 BLOCK = LENGTH // ROUNDS
 SLICE_BYTES = 2_000_000
 SHARD_BYTES = 4_000_000
+COMMON_ANCHOR = 20_000
+"""An anchor with more different pieces is spread over shards, one string at a time."""
 PLACE = np.uint64((1 << 28) - 1)
 PRIME = 0x9E3779B97F4A7C15
 PIECES = "key long, anchor long, content long, start int, size int"
@@ -119,7 +121,8 @@ def repeated_strings(strings: list[bytes], counts: np.ndarray) -> tuple[np.ndarr
         if depth:
             suffix = suffix - BLOCK  # the suffixes one block longer than those still together
             suffix = suffix[suffix >= 0]
-            suffix = suffix[open_[suffix]]
+            # None runs on into the next piece.
+            suffix = suffix[open_[suffix] & (left[suffix] >= BLOCK * (depth + 1))]
         # Refine the merged order by the preceding block, then by the order so far.
         key = (symbol[suffix] ^ interval[suffix + BLOCK] * np.uint64(PRIME)) if depth else symbol[suffix]
         order = np.argsort(key)
@@ -155,11 +158,13 @@ def text_pieces(docs: DataFrame) -> DataFrame:
 
 
 def compare_pieces(strings: DataFrame) -> DataFrame:
-    """(content, low, high) of repeated strings, from pieces that are sorted by anchor."""
+    """(content, low, high) of repeated strings, from pieces that are sorted by anchor.
+
+    ``shift`` is where in its piece a string begins that was sent alone."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
         """Whole anchors, together about ``SHARD_BYTES``."""
-        held, size = {k: [] for k in ("anchor", "content", "n", "string")}, 0
+        held, size = {k: [] for k in ("anchor", "content", "n", "shift", "string")}, 0
         for batch in batches:
             for row in zip(*(batch[k].to_pylist() for k in held)):
                 if size >= SHARD_BYTES and row[0] != held["anchor"][-1]:
@@ -167,7 +172,7 @@ def compare_pieces(strings: DataFrame) -> DataFrame:
                     held, size = {k: [] for k in held}, 0
                 for column, x in zip(held.values(), row):
                     column.append(x)
-                size += len(row[3])
+                size += len(row[-1])
         if size:
             yield held
 
@@ -175,13 +180,15 @@ def compare_pieces(strings: DataFrame) -> DataFrame:
         for shard in shards(batches):
             piece, low, high = repeated_strings(shard["string"], np.array(shard["n"]))
             content = np.array(shard["content"], np.int64)[piece]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (content, low.astype(np.int32), high.astype(np.int32))],
+            shift = np.array(shard["shift"], np.int32)[piece]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in (
+                (content, np.int64), (low + shift, np.int32), (high + shift, np.int32))],
                                              ["content", "low", "high"])
 
     return strings.mapInArrow(merge, "content long, low int, high int")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common_anchor: int = COMMON_ANCHOR) -> DataFrame:
     """``docs`` with ``kept`` (the bytes of ``text`` without repeated strings), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     A byte goes if any string of 200 bytes that covers it also starts elsewhere, in
@@ -189,26 +196,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as empty, shorter texts stay whole, and all rows of equal texts lose them."""
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("key", F.xxhash64("doc_id", "text"))
     found = written(text_pieces(docs.select("key", "text")))
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written, so that the join can split an anchor with very many pieces.
+    twice = written(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     found = written(found.join(twice, "anchor"))
     # The text of each distinct piece is taken from one of its places.
-    distinct = found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("at"))
-    wanted = distinct.groupBy("at.key").agg(F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.size")).alias("pieces"))
+    distinct = written(found.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("at")))
+    common = written(distinct.groupBy("anchor").agg(F.count("*").alias("pieces")).where(
+        F.col("pieces") > common_anchor).select("anchor", F.lit(True).alias("common")))
+    wanted = distinct.join(common, "anchor", "left").groupBy("at.key").agg(
+        F.collect_list(F.struct("anchor", "content", "n", "at.start", "at.size", "common")).alias("pieces"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 for text, own in zip(*(batch[k].slice(at, 500).to_pylist() for k in ("text", "pieces"))):
                     text = text.encode()
-                    rows += [(p["anchor"], p["content"], p["n"], text[p["start"]:p["start"] + p["size"] + LENGTH - 1])
-                             for p in own]
+                    for p in own:
+                        string = text[p["start"]:p["start"] + p["size"] + LENGTH - 1]
+                        if p["common"]:
+                            alone = [string[i:i + LENGTH] for i in range(p["size"])]
+                            rows += [(xxh64_intdigest(x) - (1 << 63), p["content"], p["n"], i, x) for i, x in enumerate(alone)]
+                        else:
+                            rows.append((p["anchor"], p["content"], p["n"], 0, string))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["anchor", "content", "n", "string"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                                     ["anchor", "content", "n", "shift", "string"])
 
     strings = docs.select("key", "text").join(wanted, "key").select("text", "pieces").mapInArrow(
-        take, "anchor long, content long, n long, string binary")
+        take, "anchor long, content long, n long, shift long, string binary")
     ranges = written(compare_pieces(strings.repartition("anchor").sortWithinPartitions("anchor")))
     spans = found.join(ranges.distinct(), "content").select(
         "key", F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")).alias("span"))

@@ -29,6 +29,9 @@ def test_repeated_strings_go_wherever_they_stand(spark, documents, nothing, word
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = remove_repeats(docs).orderBy("doc_id").select("kept", "n_bytes", "n_removed", "n_spans").collect()
     assert [(bytes(r.kept), *r[1:]) for r in got] == list(without_repeats([(t or "").encode() for t in texts]))
+    # The same when every anchor counts as common and its strings are compared one by one.
+    alone = remove_repeats(docs.where("doc_id < 18"), common_anchor=0).orderBy("doc_id").select("kept", "n_bytes", "n_removed", "n_spans")
+    assert [(bytes(r.kept), *r[1:]) for r in alone.collect()] == list(without_repeats([(t or "").encode() for t in texts[:18]]))
     assert remove_repeats(nothing).count() == 0
     assert "start" in remove_repeats(documents).columns
 
