@@ -23,9 +23,9 @@ from notespark.functions.text import line_heading_key
 from notespark.operators.section_dictionary import USABLE_HEADINGS_SQL, heading_maps
 from notespark.sources.notes import annotatable
 
-# Upper bound on dictionary rows shipped to every task.  Section
-# dictionaries are curated lists of tens to thousands of headings.
-MAX_BROADCAST_HEADINGS = 200_000
+# Dictionaries up to this size are looked up inside each note's row, where a lookup
+# reads the whole list of a type; larger ones are joined, at a cost that does not grow.
+MAX_BROADCAST_HEADINGS = 2_000
 
 HEADS_TYPE = "array<struct<b:int,id:int>>"
 SECTION_SCHEMA = "doc_id BIGINT, seq INT, section_id INT, span_begin INT, span_end INT, span_text STRING"

@@ -1,6 +1,9 @@
 from notespark.operators.section_dictionary import (load_section_dictionary,
                                                     section_dictionary_rejects)
 from notespark.operators.sections import segment_sections
+from notespark.plans.tables import NoteTables
+
+from .conftest import rows_of
 
 DICT = [(1, 1, "history"), (2, 1, "medications"), (3, 1, "plan"), (4, 2, "history"), (5, 2, "résumé")]
 
@@ -59,3 +62,9 @@ def test_dictionary_validation(spark):
                      key=lambda x: (x[0] is None, x[0] or 0))
     assert reasons == [(2, "null_field"), (3, "empty_heading"), (4, "bad_character"), (5, "bad_character"),
                        (6, "conflicting_id"), (7, "conflicting_id"), (None, "null_field")]
+
+
+def test_both_ways_to_look_headings_up_give_the_same_sections(spark, odd_dir):
+    tables = NoteTables(spark, odd_dir)
+    ways = [rows_of(segment_sections(tables.notes(), tables.dictionary(), most)) for most in (0, 2_000)]
+    assert ways[0] == ways[1] and ways[0]
