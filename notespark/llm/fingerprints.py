@@ -69,9 +69,9 @@ def compare_texts(docs: DataFrame, text: str, others: dict[str, str]) -> DataFra
     its digest and ``near_<name>`` its likeness to ``text``, from 0 to 1.  The texts
     themselves are dropped, all other columns stay.  A null text counts as empty."""
     names = list(others.values())
-    kinds = "fingerprint string, " + ", ".join(f"{n}_fingerprint string, near_{n} double" for n in names)
+    fields = ["fingerprint: string", *(f"{n}_fingerprint: string, near_{n}: double" for n in names)]
 
-    @F.pandas_udf(f"struct<{kinds.replace(' ', ': ').replace(',: ', ', ')}>")
+    @F.pandas_udf(f"struct<{', '.join(fields)}>")
     def compare(own: pd.Series, *rest: pd.Series) -> pd.DataFrame:
         digests = [[digest((t or "").encode()) for t in column] for column in (own, *rest)]
         out = {"fingerprint": digests[0]}

@@ -18,7 +18,6 @@ Burrows-Wheeler transforms, in shards that need no knowledge of each other:
 from __future__ import annotations
 
 import functools
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
