@@ -11,6 +11,8 @@ Each stage reads what the one before it wrote:
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notespark.llm.decontamination import drop_leaks
@@ -21,22 +23,41 @@ from notespark.llm.simhash import drop_near_copies
 from notespark.llm.storage import table, written
 
 
+BATCH_ROWS = 1000
+"""Rows that a Python worker gets at once; documents can be long."""
+
+
+def small_batches(stage):
+    """``stage`` with its texts sent to Python workers in batches of ``BATCH_ROWS``."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@small_batches
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_known_languages(docs)
 
 
+@small_batches
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_copies(docs)
 
 
+@small_batches
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
+@small_batches
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mask_secrets(docs)
 
 
+@small_batches
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_texts(docs)
 
