@@ -1,19 +1,19 @@
-"""Benchmark passages in documents, found by latent semantic retrieval.
-
-A document is read as overlapping passages of sixteen words, weighted by TF-IDF.
-A randomised singular value decomposition of such passages gives a few latent
-directions.  Executors project every passage of every document onto them, and the
-benchmark's passages that point the same way become candidates.  A candidate counts
-when the words of the whole item follow each other in the document often enough:
-the longest common subsequence decides.  If it is only partly there, as in a
-paraphrase, the item's last words, its answer, must be there as well.
-
-Word weights count all documents.  The latent directions are fitted on a bounded
-sample of documents (``SAMPLE_DOCS``); every passage is searched.
+"""Benchmark items in documents, copied or paraphrased.
+
+An item counts when the words of the whole item follow each other in a stretch of
+the document often enough: the longest common subsequence decides.  If it is only
+partly there, as in a paraphrase, the item's last words, its answer, must be there
+as well.
+
+Comparing every item with every stretch would take too long, so each item is listed
+under its rarest words.  It lists so many of them that a stretch which counts must
+hold several (``WordLists``).  Only such stretches are compared, and none that
+counts is passed over, whatever the length of the item.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,19 +25,12 @@ from pyspark.sql import functions as F
 from notespark.llm.storage import table, written
 from notespark.llm.token_ids import slices
 
-STEP = 8
-"""Passages are two steps long and start every step words."""
-FEATURES = 1 << 15
-DIRECTIONS, SPARE = 48, 16
-SAMPLE_DOCS = 3000
-"""Documents that the latent directions are fitted on, at most."""
 ITEMS_AT_ONCE = 1000
 """Larger benchmarks are searched in several runs over the documents."""
-COSINE = 0.6
-KNOWN_WEIGHT = 0.5
-"""A candidate passage has this share of its squared weight in words of the item."""
 COPIED, PARAPHRASED, ANSWER_WORDS, ANSWER_SHARE = 0.8, 0.55, 5, 0.6
 """Shares of an item's words, in order, that count alone or with its answer."""
+APART = 16
+"""Other words that may stand before and after an item's words, or between them; fewer for items shorter than this."""
 SLICE_BYTES = 1_000_000
 FOUND = "doc_id long, item_id long, similarity double, first_word long"
 
@@ -72,32 +65,6 @@ class Words:
         return words, np.searchsorted(starts, limits)
 
 
-def features(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(49)).astype(np.int64)
-
-
-def passage_starts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and first word of every passage; the last ones of a text are shorter."""
-    steps = -(-np.diff(offsets) // STEP)
-    text = np.repeat(np.arange(len(steps)), steps)
-    return text, (np.arange(len(text)) - (np.cumsum(steps) - steps)[text]) * STEP
-
-
-def passages(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sums of word vectors over each passage, with its text and first word."""
-    text, at = passage_starts(offsets)
-    if not len(text):
-        return np.zeros((0, *values.shape[1:]), values.dtype), text, at
-    sums = np.add.reduceat(values, offsets[text] + at)
-    follows = np.append(text[1:] == text[:-1], False)
-    sums[:-1][follows[:-1]] += sums[1:][follows[:-1]].copy()
-    return sums, text, at
-
-
-def unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
-
-
 def common_words(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, a bit per word of ``item``."""
     where: dict[int, int] = {}
@@ -112,93 +79,93 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def fewest_words(length: int) -> int:
+    """Words that must be there, in order, for an item of ``length`` words to count.
+
+    An item no longer than an answer has no other part to paraphrase: it must be copied."""
+    share = PARAPHRASED if length > ANSWER_WORDS else COPIED
+    return next(n for n in range(1, length + 1) if n / length >= share)
+
+
+def stretch_words(length: int) -> int:
+    """Words of a document among which those of an item of ``length`` words are looked for.
+
+    A few common words follow each other by chance if they may stand far apart, so
+    the words of short items must stand closer together."""
+    return length + 2 * min(APART, length * length // APART)
+
+
 def leaked_share(item: list[int], text: list[int]) -> float:
     """Share of the item's words that ``text`` has in order; 0 if that is too little to count."""
-    there = set(text)
-    if sum(word in there for word in item) < PARAPHRASED * len(item):
+    n = common_words(item, text)
+    if n < fewest_words(len(item)):
         return 0.0
-    share = common_words(item, text) / len(item)
-    if share >= COPIED:
-        return share
     answer = item[-ANSWER_WORDS:]
-    return share if share >= PARAPHRASED and common_words(answer, text) >= ANSWER_SHARE * len(answer) else 0.0
-
-
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse frequency of each hashed word over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = Words(), np.zeros(FEATURES, np.int64)
-        for batch in batches:
-            for start, n in slices(batch["text"], SLICE_BYTES):
-                total += np.bincount(features(words.of(batch["text"].slice(start, n))[0]), minlength=FEATURES)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["feature", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    rows, total = counts.toPandas(), np.zeros(FEATURES)  # a row a feature
-    total[rows["feature"].to_numpy(np.int64)] = rows["n"]
-    return np.log((1 + total.sum()) / (1 + total)).astype(np.float32)
-
-
-def latent_directions(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """Word vectors [FEATURES + 1, DIRECTIONS], the last one zero, from a randomised decomposition of sampled passages.
-
-    Executors multiply their passages with a random matrix and back, and then
-    with an orthogonal basis of the result; only these small products are summed."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).distinct()
-    sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").coalesce(8))
-    size = DIRECTIONS + SPARE
-
-    def summed(multiply, shape: tuple[int, int]) -> np.ndarray:
-        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, total = Words(), np.zeros(shape, np.float32)
-            for batch in batches:
-                for start, n in slices(batch["text"], SLICE_BYTES):
-                    found, offsets = words.of(batch["text"].slice(start, n))
-                    multiply(features(found), offsets, total)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
-
-        parts = sample.mapInArrow(partial, "total binary").toLocalIterator()
-        return sum((np.frombuffer(r["total"], np.float32).reshape(shape) for r in parts), np.zeros(shape, np.float32))
-
-    def there_and_back(found: np.ndarray, offsets: np.ndarray, total: np.ndarray) -> None:
-        start = np.random.default_rng(0).standard_normal((FEATURES, size), np.float32) * weights[:, None]
-        rows, text, at = passages(start[found], offsets)
-        # A word belongs to the passage that starts in its step and to the one before.
-        own = np.repeat(np.arange(len(text)), np.diff(np.append(offsets[text] + at, len(found))))
-        back = rows[own]
-        earlier = np.maximum(own - 1, 0)
-        back += np.where((text[earlier] == text[own]) & (own > 0), True, False)[:, None] * rows[earlier]
-        np.add.at(total, found, back * weights[found, None])
-
-    basis = np.linalg.qr(summed(there_and_back, (FEATURES, size)))[0]
-
-    def spread(found: np.ndarray, offsets: np.ndarray, total: np.ndarray) -> None:
-        rows = passages((basis * weights[:, None])[found], offsets)[0]
-        total += rows.T @ rows
-
-    values, turns = np.linalg.eigh(summed(spread, (size, size)).astype(np.float64))
-    best = np.argsort(values)[::-1][:DIRECTIONS]
-    scale = np.sqrt(np.maximum(values[best], 1e-6 * max(values.max(), 1e-6)))
-    vectors = weights[:, None] * (basis @ turns[:, best]) / scale
-    return np.append(vectors, np.zeros((1, DIRECTIONS)), 0).astype(np.float32)
-
-
-def item_passages(items: list[np.ndarray], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(unit vectors, item, first word) of the items' passages.
-
-    They start every half step, and some begin before an item or end after it, so
-    that however a document is cut, one of its passages lies close to one of these."""
-    rows, item, first = [], [], []
-    for i, words in enumerate(items):
-        total = np.concatenate([np.zeros((1, vectors.shape[1]), np.float32), np.cumsum(vectors[features(words)], 0)])
-        for at in range(-STEP // 2, max(len(words) - STEP, 0) + 1, STEP // 2):
-            a, b = max(at, 0), min(at + 2 * STEP, len(words))
-            rows.append(total[b] - total[a])
-            item.append(i)
-            first.append(at)
-    return unit(np.array(rows, np.float32).reshape(-1, vectors.shape[1])), np.array(item, np.int64), np.array(first, np.int64)
+    counts = n / len(item) >= COPIED or common_words(answer, text) >= ANSWER_SHARE * len(answer)
+    return n / len(item) if counts else 0.0
+
+
+def best_stretch(item: list[int], text: list[int]) -> tuple[float, int]:
+    """Largest leaked share of any stretch of ``text``, and the stretch's first word."""
+    there, fewest, size = set(item), fewest_words(len(item)), stretch_words(len(item))
+    own = [i for i, word in enumerate(text) if word in there]
+    best = 0.0, 0
+    for k, first in enumerate(own):
+        end = bisect_left(own, first + size)
+        if end - k >= fewest:
+            share = leaked_share(item, [text[i] for i in own[k:end]])
+            if share > best[0]:
+                best = share, first
+            if share == 1:
+                break
+    return best
+
+
+class WordLists:
+    """Items by their rarest words.
+
+    Of an item's n words, m must be in a stretch for it to count.  The item is listed
+    under all but its m - t most common words, so t of the m are listed ones."""
+
+    def __init__(self, items: list[np.ndarray]) -> None:
+        own = [np.unique(item) for item in items]
+        self.words, n_items = np.unique(np.concatenate(own), return_counts=True)
+        fewest = np.array([fewest_words(len(item)) for item in items])
+        self.hits = np.minimum(fewest, np.maximum(4, fewest // 4))
+        self.size = np.array([stretch_words(len(item)) for item in items])
+        listed = []
+        for item, m, t in zip(items, fewest, self.hits):
+            place = np.searchsorted(self.words, item)
+            listed.append(np.unique(place[np.argsort(n_items[place], kind="stable")][:len(item) - m + t]))
+        place, item = np.concatenate(listed), np.repeat(np.arange(len(items)), [len(x) for x in listed])
+        self.items = item[np.argsort(place, kind="stable")]
+        self.starts = np.searchsorted(np.sort(place), np.arange(len(self.words) + 1))
+        self.known = np.zeros(1 << 20, bool)  # by the first bits of a word; most other words end here
+        self.known[self.words[np.diff(self.starts) > 0] >> np.uint64(44)] = True
+
+    def regions(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, end) of all places that hold enough listed words of an item."""
+        at = np.flatnonzero(self.known[words >> np.uint64(44)])
+        place = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
+        same = self.words[place] == words[at]
+        at, place = at[same], place[same]
+        n = self.starts[place + 1] - self.starts[place]
+        row = np.repeat(np.arange(len(at)), n)
+        item = self.items[np.arange(len(row)) + (self.starts[place] - np.cumsum(n) + n)[row]]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[row[order]]
+        text = np.searchsorted(offsets, at, side="right") - 1
+        last = np.arange(len(at)) + self.hits[item] - 1
+        whole = np.flatnonzero(last < len(at))
+        last = last[whole]
+        near = whole[(item[last] == item[whole]) & (text[last] == text[whole]) & (at[last] - at[whole] < self.size[item[whole]])]
+        item, text, at = item[near], text[near], at[near]
+        # Words that are not listed can come first, so a region begins before the listed ones.
+        low = np.maximum(at - self.size[item] + 1, offsets[text])
+        high = np.minimum(at + self.size[item], offsets[text + 1])
+        new = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (low[1:] > high[:-1])])[:len(at)])
+        ends = np.append(new, len(at))[1:] - 1
+        return zip(text[new].tolist(), item[new].tolist(), low[new].tolist(), high[ends].tolist())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -207,9 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  A null or
     wordless text matches nothing, and empty tables give no rows.  Of repeated
     items each row is found.  ``similarity`` is the share of the item's words found in
-    order, ``first_word`` where the search began in the document."""
-    weights = word_weights(docs)
-    vectors = latent_directions(docs, weights)
+    order, ``first_word`` where they begin in the document."""
     context = docs.sparkSession.sparkContext
     runs = -(-benchmark.count() // ITEMS_AT_ONCE)
     found = []
@@ -220,8 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         kept = [i for i, w in enumerate(items) if len(w)]
         items, ids = [items[i] for i in kept], part["item_id"].iloc[kept].tolist()
         if items:
-            squares = np.stack([weights ** 2, np.isin(np.arange(FEATURES), features(words)) * weights ** 2], 1)
-            shared = context.broadcast((vectors, squares, items, ids, *item_passages(items, vectors)))
+            shared = context.broadcast((WordLists(items), [item.tolist() for item in items], ids))
             found.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(searcher(shared), FOUND))
     if not found:
         return docs.sparkSession.createDataFrame([], FOUND)
@@ -229,48 +193,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def searcher(shared):
-    """Searches batches of documents for the broadcast items.
-
-    A passage can only point the same way as one with which it shares most of its
-    weight.  Passages with too little weight in words of any item are therefore
-    passed over before they are projected."""
+    """Searches batches of documents for the broadcast items."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, squares, items, ids, targets, target_item, target_first = shared.value
-        hasher, listed = Words(), [item.tolist() for item in items]
-        has = np.zeros((len(items), FEATURES + 1), bool)  # which words an item has
-        for k, item in enumerate(items):
-            has[k, features(item)] = True
-        weights = np.append(squares[:, 0], 0)
+        lists, items, ids = shared.value
+        hasher = Words()
         for batch in batches:
             for start, n in slices(batch["text"], SLICE_BYTES):
                 words, offsets = hasher.of(batch["text"].slice(start, n))
-                found, best, tried = features(words), {}, set()
-                weight, text, at = passages(squares[found], offsets)
-                near = np.flatnonzero(weight[:, 1] >= KNOWN_WEIGHT * weight[:, 0])
-                text, at = text[near], at[near]
-                # A row of places for each passage; the last place stands for no word.
-                place = at[:, None] + np.arange(2 * STEP)
-                place = np.where(place < np.diff(offsets)[text][:, None], offsets[text][:, None] + place, len(found))
-                own = np.append(found, FEATURES)[place]
-                for a in range(0, len(near), 4096):
-                    rows = unit(vectors[own[a:a + 4096]].sum(1))
-                    row, target = np.nonzero(rows @ targets.T >= COSINE)
-                    item, row = target_item[target], row + a
-                    part = weights[own[row]]
-                    same = (part * has[item[:, None], own[row]]).sum(1) >= KNOWN_WEIGHT * part.sum(1)
-                    for row, k, first in zip(row[same].tolist(), item[same].tolist(), target_first[target[same]].tolist()):
-                        i = int(text[row])
-                        # Where the item would begin, to the nearest step.
-                        begin = int(at[row]) - first
-                        if (i, k, begin // STEP) in tried:
-                            continue
-                        tried.add((i, k, begin // STEP))
-                        low = max(int(offsets[i]) + begin - 2 * STEP, int(offsets[i]))
-                        high = min(int(offsets[i]) + begin + len(items[k]) + 2 * STEP, int(offsets[i + 1]))
-                        share = leaked_share(listed[k], words[low:high].tolist())
-                        if share > best.get((i, k), (0, 0))[0]:
-                            best[i, k] = share, low - int(offsets[i])
+                best = {}
+                for i, k, low, high in lists.regions(words, offsets):
+                    share, first = best_stretch(items[k], words[low:high].tolist())
+                    if share > best.get((i, k), (0, 0))[0]:
+                        best[i, k] = share, low + first - int(offsets[i])
                 if best:
                     docs = batch["doc_id"].slice(start, n)
                     out = [(docs[i].as_py(), ids[k], share, first) for (i, k), (share, first) in best.items()]

@@ -94,6 +94,16 @@ def test_copied_and_paraphrased_items_are_found(spark, documents, nothing, words
     assert find_leaks(nothing, benchmark).count() == find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_exact_copies_of_short_items_are_found_at_every_offset(spark, words):
+    items = {n: words(n, 400 + n) for n in range(4, 21)}
+    rows = [(100 * n + at, f"{words(40 + at, 100 * n + at)} {t} {words(60, 5000 + 100 * n + at)}")
+            for n, t in items.items() for at in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.similarity) for r in find_leaks(docs, spark.createDataFrame(
+        [*items.items()], "item_id long, text string")).collect()}
+    assert {(100 * n + at, n, 1.0) for n in items for at in range(16)} <= found
+
+
 def test_digest_of_what_remains_is_that_of_the_bytes(documents):
     row = remove_repeats(documents).where("doc_id = 9").select("kept", F.sha2("kept", 256).alias("h")).first()
     assert row.h == hashlib.sha256(row.kept).hexdigest()
