@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,21 @@ def test_exact_copies_of_short_items_are_found_at_every_offset(spark, words):
     assert {(100 * n + at, n, 1.0) for n in items for at in range(16)} <= found
 
 
+def test_paraphrases_down_to_the_limit_are_found(spark, words):
+    # Up to 45 % of an item's words are replaced, at random places before its last five.
+    pick, rows, items = random.Random(0), [], {i: words(20 + i % 40, 700 + i) for i in range(80)}
+    for i, text in items.items():
+        for percent in (30, 35, 40, 45):
+            changed = text.split()
+            for k in pick.sample(range(len(changed) - 5), len(changed) * percent // 100):
+                changed[k] = f"other{k}"
+            rows.append((100 * i + percent, f"{words(30 + i % 16, i)} {' '.join(changed)} {words(50, 900 + i)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(
+        [*items.items()], "item_id long, text string")).collect()}
+    assert found == {(doc, doc // 100) for doc, _ in rows}
+
+
 def test_digest_of_what_remains_is_that_of_the_bytes(documents):
     row = remove_repeats(documents).where("doc_id = 9").select("kept", F.sha2("kept", 256).alias("h")).first()
     assert row.h == hashlib.sha256(row.kept).hexdigest()
