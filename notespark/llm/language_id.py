@@ -168,6 +168,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language cannot be determined."""
-    predicted = with_language(docs, train(docs))
+    """``docs`` without the rows whose language cannot be determined.
+
+    Without any ``lang`` to learn from, every text with a letter stays."""
+    model = train(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string")))
+    if not model.languages:
+        model.languages, model.weights = ["any"], np.zeros((FEATURES, 1))
+    predicted = with_language(docs, model)
     return predicted.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
