@@ -179,6 +179,12 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component: the one with the smallest ``doc_id``."""
-    kept = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each component: the one with the smallest ``doc_id``.
+
+    Of rows with equal ids one stays, and a row without an id only if its whole
+    component has none."""
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    kept = groups.join(rows.select("row", place.alias("place")), "row").groupBy("component_id").agg(F.min("place").alias("place"))
+    return rows.join(kept.select("place.row"), "row", "left_semi").select("doc.*")

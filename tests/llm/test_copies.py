@@ -80,6 +80,13 @@ def test_near_copies_share_the_smallest_id(spark, documents, nothing, words):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows if r.doc_id < 20}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, words):
+    one, other, third = words(300, 1), words(300, 2), words(300, 3)
+    rows = [(1, one), (1, one), (2, one), (1, other), (None, other), (None, third), (None, third)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (1, other), (None, third)], key=str)
+
+
 def test_copied_and_paraphrased_items_are_found(spark, documents, nothing, words):
     items = {i: words(20 + 3 * i, 50 + i) for i in range(12)}
     changed = {i: " ".join("other" if k % 6 == 2 else w for k, w in enumerate(t.split())) for i, t in items.items()}
