@@ -156,11 +156,13 @@ class ConditionalField:
 
         Where a token scores so much better outside that no gain from the tags beside
         it could outweigh this, it is outside in every best path.  The search then
-        runs over the tokens between such places only, with the same result."""
+        runs over the tokens between such places only, with the same result.  A token
+        after it that was inside would have to begin a secret instead, so what that
+        loses counts as a gain too, and so does the third pair of tags that changes."""
         score = self.emit[features].sum(1)
         tags = np.zeros(len(score), np.int8)
         usual = np.delete(self.move.ravel(), 3 * OUTSIDE + INSIDE)
-        most = 2 * (usual.max() - usual.min())
+        most = 3 * (usual.max() - usual.min()) + np.append(np.maximum(score[1:, INSIDE] - score[1:, BEGIN], 0), 0)[:len(score)]
         open_ = np.flatnonzero(score[:, OUTSIDE] - score[:, 1:].max(1) <= most)
         for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1) if len(open_) else ():
             best = score[run[0]] + (self.move[OUTSIDE] if run[0] else [0, 0, -1e4])
