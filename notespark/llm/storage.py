@@ -38,14 +38,19 @@ def written(frame: DataFrame, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def file_system(folder: str):
+    """(file system, path) of a folder, for tasks that read or write files themselves."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/")
+                                  and not folder.startswith("file://") else folder)
+
+
 def put_file(folder: str, name: str, content: bytes) -> None:
     """Write a file under a temporary name, then rename it.
 
     A task that runs twice leaves one whole file, and readers never see part of one."""
-    from pyarrow import fs
-
-    system, root = fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/")
-                                          and not folder.startswith("file://") else folder)
+    system, root = file_system(folder)
     system.create_dir(root, recursive=True)
     hidden = posixpath.join(root, f"_{name}.{uuid.uuid4().hex}")
     with system.open_output_stream(hidden) as out:
