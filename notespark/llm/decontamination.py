@@ -19,14 +19,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notespark.llm.storage import table, written
+from notespark.llm.storage import table
 from notespark.llm.token_ids import slices
 
-ITEMS_AT_ONCE = 1000
-"""Larger benchmarks are searched in several runs over the documents."""
+BENCHMARK_BYTES = 2_000_000
+"""Items are broadcast in parts of about this much text; larger benchmarks take several runs over the documents."""
 COPIED, PARAPHRASED, ANSWER_WORDS, ANSWER_SHARE = 0.8, 0.55, 5, 0.6
 """Shares of an item's words, in order, that count alone or with its answer."""
 APART = 16
@@ -168,16 +169,10 @@ class WordLists:
         return zip(text[new].tolist(), item[new].tolist(), low[new].tolist(), high[ends].tolist())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, similarity, first_word): which documents hold which benchmark items.
-
-    ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  A null or
-    wordless text matches nothing, and empty tables give no rows.  Of repeated
-    items each row is found.  ``similarity`` is the share of the item's words found in
-    order, ``first_word`` where they begin in the document."""
-    context = docs.sparkSession.sparkContext
-    runs = -(-benchmark.count() // ITEMS_AT_ONCE)
-    found = []
+def item_parts(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items with their word lists, in parts of bounded size."""
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    runs = -(-size // BENCHMARK_BYTES)
     for run in range(runs):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(runs)) == run).select("item_id", "text").toPandas()
         words, offsets = Words().of(pa.array(part["text"], pa.string()))
@@ -185,33 +180,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         kept = [i for i, w in enumerate(items) if len(w)]
         items, ids = [items[i] for i in kept], part["item_id"].iloc[kept].tolist()
         if items:
-            shared = context.broadcast((WordLists(items), [item.tolist() for item in items], ids))
-            found.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(searcher(shared), FOUND))
-    if not found:
-        return docs.sparkSession.createDataFrame([], FOUND)
-    return reduce(DataFrame.union, found)
-
-
-def searcher(shared):
-    """Searches batches of documents for the broadcast items."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists, items, ids = shared.value
-        hasher = Words()
-        for batch in batches:
-            for start, n in slices(batch["text"], SLICE_BYTES):
-                words, offsets = hasher.of(batch["text"].slice(start, n))
-                best = {}
-                for i, k, low, high in lists.regions(words, offsets):
-                    share, first = best_stretch(items[k], words[low:high].tolist())
-                    if share > best.get((i, k), (0, 0))[0]:
-                        best[i, k] = share, low + first - int(offsets[i])
-                if best:
-                    docs = batch["doc_id"].slice(start, n)
-                    out = [(docs[i].as_py(), ids[k], share, first) for (i, k), (share, first) in best.items()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], [f.split()[0] for f in FOUND.split(", ")])
-
-    return search
+            yield benchmark.sparkSession.sparkContext.broadcast((WordLists(items), [item.tolist() for item in items], ids))
+
+
+def leaks_of(texts: pa.Array, part: Broadcast) -> Iterator[tuple[int, int, float, int]]:
+    """(text, item_id, similarity, first word) of every item that a text holds, at its best place."""
+    lists, items, ids = part.value
+    hasher = Words()
+    for start, n in slices(texts, SLICE_BYTES):
+        words, offsets = hasher.of(texts.slice(start, n))
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for i, k, low, high in lists.regions(words, offsets):
+            share, first = best_stretch(items[k], words[low:high].tolist())
+            if share > best.get((i, k), (0, 0))[0]:
+                best[i, k] = share, low + first - int(offsets[i])
+        yield from ((start + i, ids[k], share, first) for (i, k), (share, first) in best.items())
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, similarity, first_word): which documents hold which benchmark items.
+
+    ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  A null or
+    wordless text matches nothing, and empty tables give no rows.  Of repeated
+    items each row is found.  ``similarity`` is the share of the item's words found in
+    order, ``first_word`` where they begin in the document."""
+
+    def search(part: Broadcast) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(batch["doc_id"][row].as_py(), *rest) for row, *rest in leaks_of(batch["text"], part)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], [f.split()[0] for f in FOUND.split(", ")])
+
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, FOUND)
+
+    found = [search(part) for part in item_parts(benchmark)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], FOUND)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,6 +224,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = written(find_leaks(docs, benchmark).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Each row is judged by its own text, whatever its id, so rows with null or repeated
+    ids are safe.  Null and empty texts stay, and so do all rows where the benchmark is empty."""
+
+    def keep(part: Broadcast):
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                clean[[row for row, *_ in leaks_of(batch["text"], part)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return rows
+
+    for part in item_parts(benchmark):
+        docs = docs.mapInArrow(keep(part), docs.schema)
+    return docs

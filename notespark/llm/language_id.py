@@ -168,11 +168,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language cannot be determined.
+    """``docs`` without the rows whose text is null or has no letter.
 
-    Without any ``lang`` to learn from, every text with a letter stays."""
+    Every other text stays, also one of a language labelled ``und`` and where no row has a
+    ``lang`` to learn from.  Repeated rows stay or go together, and an empty table stays empty."""
     model = train(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string")))
     if not model.languages:
         model.languages, model.weights = ["any"], np.zeros((FEATURES, 1))
-    predicted = with_language(docs, model)
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    row = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return with_language(row, model).where("score > 0").select("doc.*")

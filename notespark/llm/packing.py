@@ -34,7 +34,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
     """Token pieces of every text: its ids, then ``end_id``, cut only beyond ``capacity``.
 
     The first piece of a cut document takes the remainder.  A null or empty text
-    gives one piece with the end id alone.  ``keep_ids`` adds the column ``ids``."""
+    gives one piece with the end id alone.  ``keep_ids`` adds the column ``ids``, the piece's
+    ids as little-endian 32-bit integers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = encoder(vocabulary)
@@ -50,13 +51,13 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
                     begin = 0
                     for k, end in enumerate(ends):
                         own = ids[a + begin:a + end]
-                        rows.append((doc, k, begin, end - begin, zlib.crc32(own.tobytes()), *[own] * keep_ids))
+                        rows.append((doc, k, begin, end - begin, zlib.crc32(own), *[own.tobytes()] * keep_ids))
                         begin = end
-                kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.list_(pa.int64())]
+                kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids array<long>" * keep_ids)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * keep_ids)
 
 
 def complement(left: np.ndarray, gap: int, most: int = 3) -> list[int] | None:
@@ -165,8 +166,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_texts(table(spark, folder, "documents"))
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Tokenise, cut and pack the texts of ``docs``; each document ends with id 0."""
+def pack_texts(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Tokenise, cut and pack the texts of ``docs``; each document ends with id 0.
+
+    ``keep_ids`` adds the ids themselves, as in ``cut_pieces``; a sequence is then the
+    ``ids`` of its pieces in order of ``offset``.  Rows with equal or null ids are packed
+    like any others, and an empty table gives no rows."""
     with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
-    return pack(written(cut_pieces(docs, vocabulary, end_id=0)))
+    return pack(written(cut_pieces(docs, vocabulary, end_id=0, keep_ids=keep_ids)))

@@ -1,18 +1,18 @@
 """Removal of long strings that occur more than once in a corpus.
 
-Every string of ``LENGTH`` bytes that also starts anywhere else is found with merged
-Burrows-Wheeler transforms, in shards that need no knowledge of each other:
+Every string of ``LENGTH`` bytes that also starts anywhere else is found by refining
+groups of suffixes, in shards that need no knowledge of each other:
 
 1. Texts are cut into overlapping pieces.  A piece holds the strings that share an
    anchor, the smallest hashed 16-byte gram inside them.  Equal strings have equal
    anchors, so they always meet in the same shard, and an anchor that occurs once
    rules its strings out without a look at the text.
 2. Equal pieces are counted and compared once.
-3. A shard merges the transforms of its pieces.  Suffixes are read over an alphabet of
-   25-byte blocks.  In each round the merged order is refined by the block that
-   precedes each suffix, which lengthens the known common prefix by one block;
-   suffixes that stand alone leave.  After eight rounds the intervals that are left
-   hold the strings that occur more than once.  No suffix is ever sorted as a whole.
+3. A shard groups the suffixes of its pieces by their beginnings.  Suffixes are read in
+   25-byte blocks.  Each round sorts those that are still together by a hash of their group
+   and their next block, which lengthens the known common beginning by one block;
+   suffixes that stand alone leave.  After eight rounds the groups that are left hold
+   the strings that occur more than once.
 """
 
 from __future__ import annotations

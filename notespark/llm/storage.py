@@ -18,11 +18,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under ``spark.checkpoint.dir``.
 
-    Where the setting is missing, as on a single machine, the session gets a
-    temporary folder of its own."""
+    Where the setting is missing, a session on a single machine gets a temporary
+    folder of its own.  On a cluster the executors would not see it, so a RuntimeError
+    asks for the setting."""
     context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="notespark-"))
         base = context.getCheckpointDir()
     base = base if "://" in base or base.startswith("file:") else f"file://{base}"

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 CUT = "\x1e"
 """Marks the cuts; a text that holds this character itself is encoded in one piece."""
 SPACE = r"\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}"
-CACHED_PIECES = 700_000
+CACHED_PIECES = 400_000
 """A worker empties its cache of pieces beyond this number."""
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 """Texts are encoded in slices of about this many bytes, so memory is bounded."""
 
 

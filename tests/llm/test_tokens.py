@@ -81,7 +81,7 @@ def test_packed_pieces_fill_sequences_without_gaps(documents, nothing):
     texts = {r.doc_id: r.text for r in documents.collect()}
     for doc, ids in zip(texts, direct("byte_bpe_50k.json", texts.values())):
         own = [r for r in rows if r.doc_id == doc]
-        assert [i for r in own for i in r.ids] == [*ids, 0]
+        assert np.frombuffer(b"".join(r.ids for r in own), "<u4").tolist() == [*ids, 0]
         assert all(r.length == 64 for r in own[1:])
     by_sequence = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
