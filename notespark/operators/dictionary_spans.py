@@ -4,13 +4,16 @@ A match is a run of consecutive tokens whose lower-cased forms, joined by
 one space, equal a normal-form term, whatever separates them in the text.
 Nested and overlapping matches are all reported.
 
-Tokens are exploded once; a per-note window looks ahead at the next
-tokens to build the candidate word runs up to the longest term.  Only
-tokens that can start a term are expanded, and runs meet the terms in an
-equi-join: a broadcast hash join when the term table is within a row
-bound, a shuffle join beyond it.  The exact text of a run is rebuilt from
-its tokens and the separators between them, so the note is never
-re-read.
+A term goes on from one word to the next only where the text holds the same
+two words in a row.  Tokens therefore form chains along the terms' word
+pairs, and most tokens are in none.  Only chains are cut into candidate
+runs: from each token that begins a term, one run for each length that such
+terms have.  The work follows the terms that the text really begins, not the
+length of the longest term.  The exact text of a run is rebuilt from its tokens
+and the separators between them, so the note is never re-read.
+
+The terms' side of every join is small next to the notes; Spark broadcasts it
+while its size in bytes allows and shuffles it beyond that.
 """
 
 from __future__ import annotations
@@ -18,70 +21,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notespark.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if
 from notespark.operators.phi_terms import USABLE_TERMS_SQL
 from notespark.operators.tokens import TOKENS_SQL, token_rows
 
 DICTIONARY_LAYER = "dictionary"
 
 
-def term_stats(terms: DataFrame) -> tuple[int, int]:
-    """Row count and token count of the longest normalised term, in one pass."""
-    row = terms.agg(F.count(F.lit(1)).alias("n"), F.max("n_tokens").alias("k")).first()
-    return int(row.n or 0), int(row.k or 0)
+def term_prefixes(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(low, lengths)``: each first word with the lengths of its terms, and
+    ``(low, next, goes_on)``: every two words that follow each other in a term."""
+    words = terms.select(F.split("term", " ").alias("w"))
+    firsts = words.groupBy(F.col("w")[0].alias("low")).agg(F.collect_set(F.size("w")).alias("lengths"))
+    pairs = words.where(F.size("w") > 1).select(F.explode(F.zip_with(
+        F.slice("w", F.lit(1), F.size("w") - 1), F.slice("w", F.lit(2), F.size("w") - 1),
+        lambda a, b: F.struct(a.alias("low"), b.alias("next")))).alias("p"))
+    return firsts, pairs.select("p.*").distinct().withColumn("goes_on", F.lit(True))
 
 
-def term_match_rows(notes: DataFrame, terms: DataFrame,
-                    max_broadcast_terms: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def term_match_rows(notes: DataFrame, terms: DataFrame) -> DataFrame:
     """Every match: ``doc_id, term, label, span_begin, span_end, span_text``.
 
     ``terms`` are the normal-form rows of ``load_phi_terms``.
     """
-    n_terms, k_max = term_stats(terms)
-    toks = token_rows(notes).withColumn("low", F.lower("token"))
-    if k_max == 0:
-        return toks.select("doc_id", F.lit(None).cast("string").alias("term"),
-                           F.lit(None).cast("string").alias("label"), "span_begin", "span_end",
-                           F.col("token").alias("span_text")).where(F.lit(False))
-    w = Window.partitionBy("doc_id").orderBy("seq")
-    ahead = toks
-    for j in range(1, k_max):
-        ahead = ahead.withColumn(f"low{j}", F.lead("low", j).over(w)) \
-            .withColumn(f"tok{j}", F.lead("token", j).over(w)) \
-            .withColumn(f"gap{j}", F.lead("gap", j).over(w)) \
-            .withColumn(f"end{j}", F.lead("span_end", j).over(w))
-
-    side, small = broadcast_if(terms.select("term", "label"), n_terms, max_broadcast_terms)
-    if small:
-        # Only tokens that begin some term can begin a match.
-        starts = F.broadcast(terms.select(F.split("term", " ")[0].alias("low")).distinct())
-        ahead = ahead.join(starts, "low", "left_semi")
-
-    runs = []
-    for k in range(1, k_max + 1):
-        words = [F.col("low")] + [F.col(f"low{j}") for j in range(1, k)]
-        parts = [F.col("token")]
-        for j in range(1, k):
-            parts += [F.col(f"gap{j}"), F.col(f"tok{j}")]
-        end = F.col("span_end") if k == 1 else F.col(f"end{k - 1}")
-        # concat yields null when the note ends before k tokens.
-        runs.append(F.struct(F.concat_ws(" ", *words).alias("key"),
-                             F.concat(*parts).alias("span_text"), end.alias("span_end")))
-    cand = ahead.select("doc_id", "span_begin", F.explode(F.array(*runs)).alias("r")) \
-        .where(F.col("r.span_text").isNotNull()) \
-        .select("doc_id", "span_begin", F.col("r.key").alias("term"),
-                F.col("r.span_end").alias("span_end"), F.col("r.span_text").alias("span_text"))
-    return cand.join(side, "term").select("doc_id", "term", "label", "span_begin", "span_end", "span_text")
-
-
-def annotate_dictionary(notes: DataFrame, terms: DataFrame,
-                        max_broadcast_terms: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    firsts, pairs = term_prefixes(terms)
+    in_order = Window.partitionBy("doc_id").orderBy("seq")
+    toks = token_rows(notes).withColumn("low", F.lower("token")).withColumn("next", F.lead("low").over(in_order))
+    toks = toks.join(pairs, ["low", "next"], "left").join(firsts, "low", "left")
+    toks = toks.withColumn("follows", F.coalesce(F.lag("goes_on").over(in_order), F.lit(False)))
+    toks = toks.withColumn("chain", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(in_order))
+    chains = toks.where("follows or lengths is not null").groupBy("doc_id", "chain").agg(F.array_sort(F.collect_list(
+        F.struct("seq", "low", "token", "gap", "span_begin", "span_end", "lengths"))).alias("toks"))
+
+    # From each token as far as its longest term reaches, then one run for each length.
+    reach = F.transform("toks", lambda t, i: F.slice("toks", i + 1, F.coalesce(F.array_max(t["lengths"]), F.lit(0))))
+    starts = chains.select("doc_id", F.explode(reach).alias("w"))
+    lengths = F.filter(F.try_element_at("w", F.lit(1))["lengths"], lambda k: k <= F.size("w"))
+    runs = starts.select("doc_id", "w", F.explode(lengths).alias("k")).select("doc_id", F.slice("w", F.lit(1), F.col("k")).alias("w"))
+    later = F.transform(F.slice("w", F.lit(2), F.size("w")), lambda t: F.concat(t["gap"], t["token"]))
+    found = runs.select("doc_id", F.array_join(F.col("w.low"), " ").alias("term"), F.col("w")[0]["span_begin"].alias("span_begin"),
+                        F.element_at("w", -1)["span_end"].alias("span_end"),
+                        F.concat(F.col("w")[0]["token"], F.array_join(later, "")).alias("span_text"))
+    return found.join(terms.select("term", "label"), "term").select(
+        "doc_id", "term", "label", "span_begin", "span_end", "span_text")
+
+
+def annotate_dictionary(notes: DataFrame, terms: DataFrame) -> DataFrame:
     """Term spans, one row per distinct ``(doc_id, label, span_begin, span_end)``.
 
     Normal-form terms are distinct per label, so a span can match at most
     one term per label and no de-duplication is needed.
     """
-    return term_match_rows(notes, terms, max_broadcast_terms).select(
+    return term_match_rows(notes, terms).select(
         "doc_id", F.lit(DICTIONARY_LAYER).alias("layer"), "label", "span_begin", "span_end", "span_text")
 
 
