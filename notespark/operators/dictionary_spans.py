@@ -28,14 +28,15 @@ DICTIONARY_LAYER = "dictionary"
 
 
 def term_prefixes(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(low, lengths)``: each first word with the lengths of its terms, and
+    """``(low, lengths)``: each word of a term with the lengths of the terms that it begins, and
     ``(low, next, goes_on)``: every two words that follow each other in a term."""
     words = terms.select(F.split("term", " ").alias("w"))
-    firsts = words.groupBy(F.col("w")[0].alias("low")).agg(F.collect_set(F.size("w")).alias("lengths"))
+    known = words.select(F.posexplode("w").alias("i", "low"), F.size("w").alias("n")).groupBy("low").agg(
+        F.collect_set(F.when(F.col("i") == 0, F.col("n"))).alias("lengths"))
     pairs = words.where(F.size("w") > 1).select(F.explode(F.zip_with(
         F.slice("w", F.lit(1), F.size("w") - 1), F.slice("w", F.lit(2), F.size("w") - 1),
         lambda a, b: F.struct(a.alias("low"), b.alias("next")))).alias("p"))
-    return firsts, pairs.select("p.*").distinct().withColumn("goes_on", F.lit(True))
+    return known, pairs.select("p.*").distinct().withColumn("goes_on", F.lit(True))
 
 
 def term_match_rows(notes: DataFrame, terms: DataFrame) -> DataFrame:
@@ -43,13 +44,15 @@ def term_match_rows(notes: DataFrame, terms: DataFrame) -> DataFrame:
 
     ``terms`` are the normal-form rows of ``load_phi_terms``.
     """
-    firsts, pairs = term_prefixes(terms)
+    known, pairs = term_prefixes(terms)
     in_order = Window.partitionBy("doc_id").orderBy("seq")
-    toks = token_rows(notes).withColumn("low", F.lower("token")).withColumn("next", F.lead("low").over(in_order))
-    toks = toks.join(pairs, ["low", "next"], "left").join(firsts, "low", "left")
-    toks = toks.withColumn("follows", F.coalesce(F.lag("goes_on").over(in_order), F.lit(False)))
-    toks = toks.withColumn("chain", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(in_order))
-    chains = toks.where("follows or lengths is not null").groupBy("doc_id", "chain").agg(F.array_sort(F.collect_list(
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    toks = token_rows(notes).withColumn("low", F.lower("token")).join(known, "low")
+    toks = toks.withColumn("next", F.when(F.lead("seq").over(in_order) == F.col("seq") + 1, F.lead("low").over(in_order)))
+    toks = toks.join(pairs, ["low", "next"], "left")
+    toks = toks.withColumn("follows", (F.lag("seq").over(in_order) == F.col("seq") - 1) & F.lag("goes_on").over(in_order))
+    toks = toks.withColumn("chain", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(so_far))
+    chains = toks.where("follows or size(lengths) > 0").groupBy("doc_id", "chain").agg(F.array_sort(F.collect_list(
         F.struct("seq", "low", "token", "gap", "span_begin", "span_end", "lengths"))).alias("toks"))
 
     # From each token as far as its longest term reaches, then one run for each length.

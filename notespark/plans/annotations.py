@@ -20,6 +20,7 @@ from notespark.operators.placement import locate_in_tiles, overlapping_seq_range
 from notespark.operators.regex_spans import annotate_regex
 from notespark.operators.sections import segment_sections
 from notespark.operators.sentences import segment_sentences
+from notespark.session import stored
 
 SPAN_COLUMNS = ["doc_id", "layer", "label", "span_begin", "span_end", "span_text"]
 
@@ -99,8 +100,10 @@ def redacted_sentences(notes: DataFrame, rules: DataFrame, terms: DataFrame) ->
 
 
 def residual_phi(notes: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
-    """Spans both detectors still find in the masked notes; empty when clean."""
-    masked = deidentified_notes(notes.select("doc_id", "text"), rules, terms).select("doc_id", "text")
+    """Spans both detectors still find in the masked notes; empty when clean.
+
+    The masked notes are stored first, as every rule reads them again."""
+    masked = stored(deidentified_notes(notes.select("doc_id", "text"), rules, terms).select("doc_id", "text"))
     return annotate_regex(masked, rules).unionByName(annotate_dictionary(masked, terms))
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,8 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that need to cut lineage or stage intermediate files put them
-    here, so every executor sees them.  The setting is read from the
-    session; callers that run without a cluster set it themselves.
+    here, so every executor sees them.  Where the setting is missing, a session on a
+    single machine gets a temporary folder of its own; on a cluster the executors would
+    not see it, so a RuntimeError asks for the setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -41,7 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             # getCheckpointDir returns a per-application sub-folder.
             root = os.path.dirname(root.rstrip("/"))
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="notespark-")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -49,3 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared folder and read back, so that it is computed once
+    and a lost executor costs no recomputation."""
+    path = fresh_path(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
