@@ -26,6 +26,7 @@ from notespark.operators.merge import merge_phi_spans as _merge
 from notespark.plans import annotations as _ann
 from notespark.plans import reports as _rep
 from notespark.plans import reviews as _reviews
+from notespark.plans.patients import linked_patient_groups as _linked
 from notespark.plans.tables import NoteTables
 
 # Section ids pulled out by ``extract_section_text`` unless told otherwise:
@@ -295,3 +296,9 @@ def pseudonymize_notes(spark: SparkSession, folder: str, key: str | None = None)
     t = _t(spark, folder)
     notes = t.notes("subject_id")
     return _reviews.pseudonymize_notes(notes, _deid.phi_groups(notes, t.rules(), t.terms()), key or _secrets.token_hex(32))
+
+
+def linked_patient_groups(spark: SparkSession, folder: str, labels=("MRN", "ID")) -> DataFrame:
+    """Patients whose notes share a record or insurance number."""
+    t = _t(spark, folder)
+    return _linked(t.notes("subject_id"), t.rules(), list(labels))
