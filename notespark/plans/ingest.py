@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from notespark.sinks.tables import replace_tables
 from notespark.sources.catalog import checked_table_name
 from notespark.sources.csv import DATE_FORMAT, NOTE_EXPORT_TYPES, NULL_MARKER, READ_TIMESTAMP_FORMAT
+from notespark.sources.notes import one_per_key
 
 BROKEN = "_broken_record"
 REJECTED = "file string, reason string, record map<string,string>"
@@ -99,9 +100,7 @@ def ingest_exports_job(spark: SparkSession, input_folder: str, note_table: str,
     if spark.catalog.tableExists(checked_table_name(quarantine_table)):
         loaded = spark.createDataFrame([(f,) for files in layouts.values() for f in files], "file string")
         rejected = spark.table(quarantine_table).join(loaded, "file", "left_anti").unionByName(rejected)
-    # Copies travel as one struct, so that Spark drops them in each task before the shuffle.
-    rest = F.struct(*[c for c in types if c != key]).alias("rest")
-    notes = notes.select(key, rest).dropDuplicates([key]).select(*[key if c == key else f"rest.{c}" for c in types])
+    notes = one_per_key(notes, key)
     replace_tables({quarantine_table: rejected} | ({} if grows else {note_table: notes}), data_folder)
     if grows:
         notes.select(*spark.table(note_table).columns).write.insertInto(note_table)

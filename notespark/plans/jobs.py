@@ -8,8 +8,6 @@ made fresh under the given folder for each run and never reused.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,13 @@ from notespark.plans.annotations import assert_release_clean
 from notespark.session import checkpoint_root
 from notespark.sinks.csv import read_csv
 from notespark.sinks.single_file import export_single_file
+from notespark.sinks.tables import replace_tables
 from notespark.sinks.text import write_text
 from notespark.sources.avro import read_avro_notes
-from notespark.sources.catalog import checked_table_name, read_table_notes
+from notespark.sources.catalog import read_table_notes
 from notespark.sources.csv import NOTE_EXPORT_TYPES, read_csv_notes
-from notespark.sources.notes import count_processed, default_doc_type, distinct_notes, project_by_name, spread_distinct
+from notespark.sources.notes import (count_processed, default_doc_type, distinct_notes, one_per_key, project_by_name,
+                                     spread_distinct)
 from notespark.sources.text import read_text_lines
 
 NLP_SCHEMA = ("doc_id BIGINT, layer STRING, seq INT, label STRING, span_begin INT, span_end INT, "
@@ -129,21 +129,13 @@ def table_deidentify_job(spark: SparkSession, note_events: DataFrame, phi_patter
                          phi_terms: DataFrame, table: str, data_folder: str) -> DataFrame:
     """Write a de-identified copy of the notes, one row per note, as a catalog table.
 
-    Each run writes a new version folder under ``data_folder`` and then
-    points the table at it in one catalog update, so readers see either
-    the previous content or the new one.
+    Each run writes a new folder under ``data_folder`` and then points the
+    table at it in one catalog update, so readers see either the previous
+    content or the new one.
     """
-    table = checked_table_name(table)
-    notes = note_events.repartition("row_id").dropDuplicates(["row_id"])
+    notes = one_per_key(note_events, "row_id")
     masked = _deidentified_rows(notes, load_phi_rules(phi_patterns), load_phi_terms(phi_terms))
-    version = f"{data_folder.rstrip('/')}/v-{uuid.uuid4().hex}"
-    masked.write.mode("errorifexists").parquet(version)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=version, source="parquet")
-    return spark.table(table)
+    return replace_tables({table: masked}, data_folder)[table]
 
 
 def release_notes_job(spark: SparkSession, note_events: DataFrame, phi_patterns: DataFrame,
@@ -182,3 +174,15 @@ def note_nlp_export_job(spark: SparkSession, note_events: DataFrame, section_ref
     rows = sections.unionByName(sentences).unionByName(groups)
     export_single_file(rows, destination, staging_folder, ["doc_id", "layer", "seq"], overwrite)
     return read_csv(spark, destination, NLP_SCHEMA)
+
+
+def sections_delivery_job(spark: SparkSession, note_events: DataFrame, section_refs: DataFrame, staging_folder: str,
+                          destination: str, parts_folder: str, n_parts: int, overwrite: bool = False) -> DataFrame:
+    """Deliver all sections as one CSV file and as ``n_parts`` ordered part files, and return the parts' records.
+
+    The parts hold whole notes, in order; one after the other they are the file.  Later steps
+    read them in parallel, which one large file does not allow.  ``part_no`` counts from 0."""
+    sections = segment_sections(distinct_notes(note_events), load_section_dictionary(section_refs))
+    export_single_file(sections, destination, staging_folder, ["doc_id", "seq"], overwrite, parts_folder=parts_folder, n_parts=n_parts)
+    number = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int")
+    return read_csv(spark, parts_folder, SECTION_SCHEMA).select(number.alias("part_no"), "*")

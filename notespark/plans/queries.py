@@ -218,10 +218,10 @@ def phi_values_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     return _rep.phi_values_by_subject(notes, _deid.phi_groups(notes, t.rules(), t.terms()))
 
 
-def approx_distinct_phi_values(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_phi_values(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     notes = t.notes()
-    return _rep.approx_distinct_phi_values(_deid.phi_groups(notes, t.rules(), t.terms()))
+    return _rep.distinct_phi_values(_deid.phi_groups(notes, t.rules(), t.terms()))
 
 
 def approx_section_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,25 +203,13 @@ def phi_values_by_subject(notes: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("subject_id", "label", "value").agg(F.sum("n").alias("n_occurrences"), _count("n_notes"))
 
 
-# Labels whose estimate is below this are counted exactly.
-EXACT_BELOW = 2_000
+def distinct_phi_values(groups: DataFrame) -> DataFrame:
+    """Per label: distinct identifier values and groups.
 
-
-def approx_distinct_phi_values(groups: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per label: estimated distinct identifier values (exact for small labels) and groups.
-
-    A HyperLogLog sketch per label is built with partial aggregation, so
-    values are never shuffled for the estimate.  Labels whose estimate is
-    small are then counted exactly from the same (persisted) groups.
-    """
-    g = groups.select("label", "span_text").persist(StorageLevel.MEMORY_AND_DISK)
-    est = g.groupBy("label").agg(F.approx_count_distinct("span_text", rsd).alias("est"), _count("n_groups"))
-    # One row per label, and labels are few by nature.
-    small = est.where(F.col("est") < EXACT_BELOW).select("label")
-    exact = g.join(F.broadcast(small), "label").select("label", "span_text").distinct() \
-        .groupBy("label").agg(_count("exact"))
-    return est.join(exact, "label", "left").select(
-        "label", F.coalesce("exact", "est").cast("double").alias("n_values_est"), "n_groups")
+    Equal values are counted together first, within tasks and then across them, so
+    neither a frequent value nor a frequent label is a hot key."""
+    values = groups.groupBy("label", "span_text").agg(_count("n"))
+    return values.groupBy("label").agg(F.count("*").cast("double").alias("n_values_est"), F.sum("n").alias("n_groups"))
 
 
 def approx_section_length_quantiles(notes: DataFrame, dictionary: DataFrame,

@@ -113,3 +113,12 @@ def spread_distinct(notes: DataFrame, n_tasks: int | None = None) -> DataFrame:
     applied to the de-duplicated notes.
     """
     return _dedupe_packed(notes, n_tasks)
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, of rows whose copies are equal.
+
+    The other columns travel as one struct, so that Spark drops copies within each task before
+    the shuffle: a row that is repeated very often does not flood one task."""
+    rest = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != key]).alias("_rest")
+    return rows.select(key, rest).dropDuplicates([key]).select(*[key if c == key else f"_rest.`{c}`" for c in rows.columns])

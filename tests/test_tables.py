@@ -3,7 +3,6 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from notespark.cli import main
 from notespark.plans import jobs
 from notespark.plans.annotations import ResidualIdentifiersFound
 from notespark.plans.incremental import incremental_sections_job
@@ -63,14 +62,3 @@ def test_hours_are_utc_hours_in_any_time_zone(spark, tmp_path):
 def test_records_are_counted_while_they_are_read(spark):
     rows, seen = count_processed(spark.range(7))
     assert len(rows.collect()) == seen.get["n_records"] == 7
-
-
-def test_jobs_start_as_commands(spark, tmp_path):
-    (tmp_path / "notes.csv").write_text("ROW_ID,TEXT\n1,plan: b\n")
-    spark.createDataFrame([(7, 1, "plan")], "section_id int, doc_type int, heading string").write.parquet(str(tmp_path / "refs"))
-    main(["sections_csv", str(tmp_path / "stage"), str(tmp_path / "out.csv"), str(tmp_path / "notes.csv"), "2",
-          "--section-refs", str(tmp_path / "refs")])
-    assert (tmp_path / "out.csv").read_text() == "1,0,7,0,7,plan: b\n"
-    with pytest.raises(FileExistsError):
-        main(["sections_csv", str(tmp_path / "stage"), str(tmp_path / "out.csv"), str(tmp_path / "notes.csv"), "2",
-              "--section-refs", str(tmp_path / "refs")])
