@@ -27,7 +27,7 @@ from notespark.llm.token_ids import slices
 
 # Letters A to Z become small; all bytes that no term holds become spaces.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 16_000_000
 TERMS_KNOWN = 1_000_000
 """A task forgets which terms it has written out beyond this number, and writes them again."""
 LEAST_DOCUMENTS = 3
@@ -130,9 +130,11 @@ def source_divergence(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
         partial = written(count_terms(docs, clashing, digest_bits))
     counts = written(partial.groupBy("lang", "source", "digest", "clash").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
 
-    terms = counts.groupBy(*TERM).agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= LEAST_DOCUMENTS)
-    kept = written(counts.drop("n_docs").join(terms, TERM).select(*TERM, "source", "n", "lang_n"))
-    n_terms = terms.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("lang_n").alias("lang_total"))
+    one = W.partitionBy(*TERM)
+    kept = written(counts.select(
+        *TERM, "source", "n", F.sum("n").over(one).alias("lang_n"), F.sum("n_docs").over(one).alias("in_docs"),
+        (F.row_number().over(one.orderBy("source")) == 1).alias("first")).where(F.col("in_docs") >= LEAST_DOCUMENTS).drop("in_docs"))
+    n_terms = kept.groupBy("lang").agg(F.count_if("first").alias("n_terms"), F.sum("n").alias("lang_total"))
     own = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own_terms"))
     sources = docs.select("lang", "source").distinct().join(n_terms, "lang", "left").join(own, ["lang", "source"], "left").na.fill(0)
     sources = written(sources.withColumn("none", share(F.lit(0), F.col("total"), F.col("n_terms"))))
