@@ -29,7 +29,7 @@ from notespark.llm.token_ids import encoder, slices, tokenizer_path
 
 MAGIC = b"DAC1"
 BLOCK = 64
-FILE_IDS = 8_000_000
+FILE_IDS = 2_000_000
 """A file is closed once it holds this many ids."""
 STRETCH = 500_000
 """Ids that are read at once when all documents of a file are wanted."""

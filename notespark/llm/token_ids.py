@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 CUT = "\x1e"
 """Marks the cuts; a text that holds this character itself is encoded in one piece."""
 SPACE = r"\s\x0b\x{1c}-\x{1f}\x{85}\p{Z}"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 700_000
 """A worker empties its cache of pieces beyond this number."""
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 4_000_000
 """Texts are encoded in slices of about this many bytes, so memory is bounded."""
 
 
@@ -41,6 +41,18 @@ def slices(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int
         start = max(stop, start + 1)
 
 
+SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+def small_letters(texts: pa.Array) -> pa.Array:
+    """``texts`` (large strings without nulls) with A to Z as small letters."""
+    limits = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if not len(texts) or limits[0] == limits[-1]:
+        return texts
+    data = texts.buffers()[2].slice(limits[0], limits[-1] - limits[0]).to_pybytes().translate(SMALL)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(limits - limits[0]), pa.py_buffer(data)])
+
+
 @functools.lru_cache(maxsize=1)
 def encoder(vocabulary: str) -> TokenIds:
     """The encoder of a vocabulary; all tasks that a Python worker runs share it."""
@@ -61,8 +73,7 @@ class TokenIds:
         self.tokenizer.encode_special_tokens = True
         self.drops_space = self._full([" a"]) == self._full(["a"])
         self.marks = dict(zip(".,;:!?", self._full(list(".,;:!?"))))
-        lowers = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str("Aa") == "aa"
-        self.ascii_form = str.lower if lowers else str
+        self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("Aa") == "aa"
         # Byte-level vocabularies write byte b as one printable character.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -77,24 +88,28 @@ class TokenIds:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
+    def _shown(self, words: list[str]) -> list[tuple[bool, str]]:
+        """(whether it is letters alone, the form that the model knows) of words with other letters than ASCII."""
+        normalizer = self.tokenizer.normalizer
+        if normalizer:
+            whole = normalizer.normalize_str(" ".join(words)).split(" ")
+            words = whole if len(whole) == len(words) else [normalizer.normalize_str(w) for w in words]
+        coded = " ".join(words).encode().decode("latin-1").translate(self.as_bytes).split(self.as_bytes[32])
+        return [(w.isalpha(), c) for w, c in zip(words, coded)]
+
     def _ids(self, pieces: list[str]) -> list[list[int]]:
-        model, normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        tokenize, marks = self.tokenizer.model.tokenize, self.marks
+        before = "" if self.drops_space else self.as_bytes[32]
+        ends = [marks.get(piece[-1:], []) for piece in pieces]
+        words = [piece[piece[:1] == " ":len(piece) - bool(mark)] for piece, mark in zip(pieces, ends)]
+        wide = [w for w in words if not w.isascii() and " " not in w]
+        shown = iter(self._shown(wide) if wide else ())
         out: list = []
         rest: list[int] = []
-        for piece in pieces:
-            mark = self.marks.get(piece[-1:], [])
-            word = piece[:-1] if mark else piece
-            space = word[:1] == " "
-            word = word[space:]
-            if word.isascii():
-                letters, shown = word.isalpha(), self.ascii_form(word)
-            else:
-                word = normalizer.normalize_str(word) if normalizer else word
-                letters, shown = word.isalpha(), word.encode().decode("latin-1").translate(self.as_bytes)
+        for piece, word, mark in zip(pieces, words, ends):
+            letters, known = (word.isalpha(), word) if word.isascii() else (False, "") if " " in word else next(shown)
             if letters:
-                if space and not self.drops_space:
-                    shown = self.as_bytes[32] + shown
-                out.append([t.id for t in model.tokenize(shown)] + mark)
+                out.append([t.id for t in tokenize(before + known if piece[0] == " " else known)] + mark)
             else:
                 rest.append(len(out))
                 out.append(None)
@@ -140,7 +155,9 @@ class TokenIds:
         """(ids of all texts in a row, offsets: text i has ids[offsets[i]:offsets[i + 1]]).
 
         A null text counts as empty."""
-        pieces = self._pieces(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # Where case is dropped anyway, fewer pieces differ without it.
+        pieces = self._pieces(small_letters(texts) if self.lowers else texts)
         starts = np.asarray(pieces.offsets)
         coded = pieces.values.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
