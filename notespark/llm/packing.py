@@ -27,6 +27,8 @@ from notespark.llm.token_ids import encoder, slices, tokenizer_path
 CAPACITY = 2048
 RANK_GROUPS = 1024
 """Pieces of one length are ranked in this many groups, so a common length is no hot key."""
+CACHED_PIECES = 300_000
+"""Text pieces whose ids a worker keeps; packing shares its workers with the steps around it."""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -38,7 +40,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CA
     ids as little-endian 32-bit integers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = encoder(vocabulary)
+        shared = encoder(vocabulary, CACHED_PIECES)
         for batch in batches:
             for first, n in slices(batch["text"]):
                 some = batch.slice(first, n)

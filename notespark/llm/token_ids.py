@@ -54,9 +54,11 @@ def small_letters(texts: pa.Array) -> pa.Array:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> TokenIds:
-    """The encoder of a vocabulary; all tasks that a Python worker runs share it."""
-    return TokenIds(vocabulary)
+def encoder(vocabulary: str, cached: int = CACHED_PIECES) -> TokenIds:
+    """The encoder of a vocabulary; all tasks that a Python worker runs share it.
+
+    It stays in the worker's memory, so steps that others follow should cache fewer pieces."""
+    return TokenIds(vocabulary, cached)
 
 
 class TokenIds:
@@ -65,7 +67,8 @@ class TokenIds:
     Words of letters alone go straight to the vocabulary's model, which skips
     most of the library's cost for a piece; all other pieces take its full path."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, cached: int = CACHED_PIECES):
+        self.cached = cached
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -161,7 +164,7 @@ class TokenIds:
         starts = np.asarray(pieces.offsets)
         coded = pieces.values.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.cached:
             self._forget()
         self._learn([p for p in distinct if p not in self.known])
         slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(coded.indices)]
