@@ -163,7 +163,7 @@ class TokenIds:
         pieces = self._pieces(small_letters(texts) if self.lowers else texts)
         starts = np.asarray(pieces.offsets)
         coded = pieces.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
         if len(self.known) > self.cached:
             self._forget()
         self._learn([p for p in distinct if p not in self.known])
