@@ -33,26 +33,36 @@ def phi_groups(notes: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFram
 
 
 def mask_text(text: Column, blocks: Column, groups: Column) -> Column:
-    """Replace each ``struct(span_begin, span_end, label)`` of sorted ``groups``.
+    """Replace each ``struct(span_begin, span_end, shown)`` of sorted ``groups`` by ``shown``.
 
     ``blocks`` is the materialised ``text_blocks`` of ``text``."""
     def prev_end(i):
         return F.when(i == 0, F.lit(0)).otherwise(groups[i - 1]["span_end"])
     pieces = F.transform(groups, lambda g, i: F.concat(
-        cut_blocks(blocks, prev_end(i), g["span_begin"]),
-        F.lit("["), g["label"], F.lit("]")))
+        cut_blocks(blocks, prev_end(i), g["span_begin"]), g["shown"]))
     last = F.coalesce(F.try_element_at(groups, F.lit(-1))["span_end"], F.lit(0))
     return F.when(F.size(groups) == 0, text).otherwise(
         F.concat(F.array_join(pieces, ""), cut_blocks(blocks, last, F.length(text))))
 
 
-def apply_groups(notes: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Mask every note of ``notes`` with its groups; keeps the notes' other columns."""
+def bracketed_label() -> Column:
+    return F.concat(F.lit("["), "label", F.lit("]"))
+
+
+def apply_groups(notes: DataFrame, groups: DataFrame, key: str = "doc_id", shown: Column | None = None,
+                 counts: dict[str, Column] | None = None) -> DataFrame:
+    """Mask every note of ``notes`` with its groups; keeps the notes' other columns.
+
+    ``shown``, an expression over ``groups``, is the text that replaces a group, by default
+    its label in brackets.  ``counts`` adds columns that count groups of a note."""
+    counts = counts or {}
+    shown = bracketed_label() if shown is None else shown
     per_note = groups.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("span_begin", "span_end", "label"))).alias("groups"))
+        F.array_sort(F.collect_list(F.struct("span_begin", "span_end", shown.alias("shown")))).alias("groups"),
+        *[count.alias(name) for name, count in counts.items()])
     joined = notes.join(per_note.hint("shuffle_hash"), key, "left")
-    empty = F.array().cast("array<struct<span_begin:int,span_end:int,label:string>>")
-    joined = joined.withColumn("groups", F.coalesce(F.col("groups"), empty))
+    empty = F.array().cast("array<struct<span_begin:int,span_end:int,shown:string>>")
+    joined = joined.withColumns({"groups": F.coalesce(F.col("groups"), empty), **{n: F.coalesce(n, F.lit(0)) for n in counts}})
     joined = joined.withColumn("blocks", F.when(F.size("groups") > 0, text_blocks(F.col("text"))))
     return joined.withColumn("n_redactions", F.size("groups").cast("int")) \
         .withColumn("text", mask_text(F.col("text"), F.col("blocks"), F.col("groups"))).drop("groups", "blocks")

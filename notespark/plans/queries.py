@@ -27,6 +27,7 @@ from notespark.plans import annotations as _ann
 from notespark.plans import reports as _rep
 from notespark.plans import reviews as _reviews
 from notespark.plans.patients import linked_patient_groups as _linked
+from notespark.plans.research import shift_note_dates as _shift
 from notespark.plans.tables import NoteTables
 
 # Section ids pulled out by ``extract_section_text`` unless told otherwise:
@@ -302,3 +303,20 @@ def linked_patient_groups(spark: SparkSession, folder: str, labels=("MRN", "ID")
     """Patients whose notes share a record or insurance number."""
     t = _t(spark, folder)
     return _linked(t.notes("subject_id"), t.rules(), list(labels))
+
+
+def copied_forward_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    return _reviews.copied_forward_sentences(_t(spark, folder).notes("subject_id", "chart_date", "chart_time"))
+
+
+def unlisted_name_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    notes = t.notes("subject_id")
+    return _reviews.unlisted_name_candidates(notes, _deid.phi_groups(notes, t.rules(), t.terms()))
+
+
+def shift_note_dates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """``key`` keeps the shifts equal from run to run; without one, each run makes its own."""
+    t = _t(spark, folder)
+    notes = t.notes("subject_id")
+    return _shift(notes, _deid.phi_groups(notes, t.rules(), t.terms()), key or _secrets.token_hex(32))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from notespark.operators.deid import apply_groups, deidentify, detect_phi, phi_groups
+from notespark.operators.deid import apply_groups, bracketed_label, deidentify, detect_phi, phi_groups
 from notespark.operators.dictionary_spans import annotate_dictionary
 from notespark.operators.phi_rules import load_phi_rules
 from notespark.operators.phi_terms import load_phi_terms
@@ -43,6 +43,35 @@ def day_shift(key: str) -> Column:
     return (n - F.when(n < LONGEST_SHIFT, LONGEST_SHIFT).otherwise(LONGEST_SHIFT - 1)).cast("int")
 
 
+DATE_FORMS = {r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z": "yyyy-MM-dd", r"\A[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z": "dd.MM.yyyy",
+              r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z": "M/d/yyyy"}
+"""Ways to write a date that can be moved, with their formats."""
+MOVABLE_YEARS = (1900, 8999)
+
+
+def moved_date(written: Column, days: Column) -> Column:
+    """The date ``written`` in one of ``DATE_FORMS``, moved by ``days`` and written alike; null for all other texts."""
+    moved = []
+    for pattern, form in DATE_FORMS.items():
+        day = F.try_to_date(F.when(written.rlike(pattern), written), form)
+        moved.append(F.when(F.year(day).between(*MOVABLE_YEARS), F.date_format(F.date_add(day, days), form)))
+    return F.coalesce(*moved)
+
+
+def shift_note_dates(notes: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``notes`` (doc_id, subject_id, text) with dates moved and all other identifiers masked.
+
+    All dates of a patient move by the number of days that a release under the same ``key``
+    uses, so the time between them stays.  What is labelled DATE but is no real date is
+    masked as well.  ``n_shifted`` counts moved dates, ``n_redactions`` masked groups."""
+    owned = groups.join(notes.select("doc_id", day_shift(key).alias("days")), "doc_id")
+    marked = owned.withColumn("moved", F.when(F.col("label") == "DATE", moved_date(F.col("span_text"), F.col("days"))))
+    shown = apply_groups(notes.select("doc_id", "text"), marked, shown=F.coalesce("moved", bracketed_label()),
+                         counts={"n_shifted": F.count("moved")})
+    return shown.select("doc_id", "text", F.col("n_shifted").cast("int").alias("n_shifted"),
+                        (F.col("n_redactions") - F.col("n_shifted")).cast("int").alias("n_redactions"))
+
+
 def pseudonymized_release_job(spark: SparkSession, note_events: DataFrame, phi_patterns: DataFrame, phi_terms: DataFrame,
                               key: str, release: str, linkage: str, quarantine: str, data_folder: str) -> DataFrame:
     """Write a research copy of the notes and return it with each note's original ``row_id``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespark.operators.deid import apply_groups
@@ -13,6 +13,7 @@ from notespark.operators.placement import locate_in_tiles
 from notespark.operators.regex_spans import annotate_regex
 from notespark.operators.sections import segment_sections
 from notespark.operators.sentences import segment_sentences
+from notespark.operators.tokens import tokenize_notes
 
 
 def section_phi_density(notes: DataFrame, dictionary: DataFrame, groups: DataFrame) -> DataFrame:
@@ -71,3 +72,50 @@ def pseudonymize_notes(notes: DataFrame, groups: DataFrame, key: str) -> DataFra
     letters = F.translate(F.base64(F.unhex(F.sha2(parts, 256))), "+/=", "")
     coded = owned.withColumn("label", F.concat("label", F.lit("_"), F.substring(letters, 1, 12))).drop("subject_id")
     return apply_groups(notes.select("doc_id", "text"), coded).select("doc_id", "text", "n_redactions")
+
+
+def copied_forward_sentences(notes: DataFrame) -> DataFrame:
+    """Every sentence of ``notes`` (with subject_id, chart_date, chart_time) and where it was copied from.
+
+    ``source_doc_id`` is the patient's first note with exactly the same sentence, or null
+    where that is the sentence's own note: then it is new.  Notes follow by chart date, then
+    chart time with missing ones first, then id.
+
+    Only the first note of each sentence is looked up, so a sentence in very many notes
+    costs one row for each of them."""
+    order = F.struct("chart_date", F.col("chart_time").isNotNull().alias("timed"), "chart_time", "doc_id")
+    placed = segment_sentences(notes).join(notes.select("doc_id", "subject_id", order.alias("place")), "doc_id")
+    first = placed.groupBy("subject_id", "span_text").agg(F.min("place")["doc_id"].alias("first"))
+    source = F.when(F.col("first") != F.col("doc_id"), F.col("first"))
+    return placed.join(first, ["subject_id", "span_text"], "left").select(
+        "doc_id", "seq", "span_begin", "span_end", "span_text", source.alias("source_doc_id"))
+
+
+def unlisted_name_candidates(notes: DataFrame, groups: DataFrame, name_label: str = "NAME") -> DataFrame:
+    """Words outside all identifier ``groups`` that are capitalised and never written in lower case.
+
+    Many are names that the term lists lack, above all those with a high ``n_beside_name``:
+    how often the word before or after belongs to a detected name.  ``notes`` has ``subject_id``.
+
+    Words and groups of a note pass by once in order of position; a word lies in a group when
+    one that began before the word's end reaches beyond its begin."""
+    words = tokenize_notes(notes).select("doc_id", (F.col("span_end") - 1).alias("at"), F.lit(1).alias("turn"), "token", "span_begin")
+    spans = groups.select("doc_id", F.col("span_begin").alias("at"), F.lit(0).alias("turn"), F.col("span_end").alias("reach"), "label")
+    by_place = Window.partitionBy("doc_id").orderBy("at", "turn")
+    so_far = by_place.rowsBetween(Window.unboundedPreceding, 0)
+    inside = lambda reach: F.coalesce(F.max(reach).over(so_far) > F.col("span_begin"), F.lit(False))
+    swept = words.unionByName(spans, allowMissingColumns=True).select(
+        "doc_id", "at", "turn", "token", inside(F.col("reach")).alias("hidden"),
+        inside(F.when(F.col("label") == name_label, F.col("reach"))).alias("named")).where("turn = 1")
+    near = lambda f: F.coalesce(f("named").over(by_place), F.lit(False))
+    free = swept.withColumn("beside", near(F.lag) | near(F.lead)).where("not hidden").select(
+        "doc_id", F.lower("token").alias("word"), "token", "beside", F.col("token").rlike(r"^[\p{Lu}\p{Lt}]").alias("capital"))
+    # Reduced within notes and patients first, so neither a frequent word nor a large patient is a hot key.
+    per_note = free.groupBy("doc_id", "word").agg(
+        F.count_if("capital").alias("n"), F.count_if(F.col("capital") & F.col("beside")).alias("beside"),
+        F.count_if(F.col("token") == F.col("word")).alias("small"))
+    per_patient = per_note.join(notes.select("doc_id", "subject_id"), "doc_id").groupBy("subject_id", "word").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("notes"), F.sum("beside").alias("beside"), F.sum("small").alias("small"))
+    return per_patient.groupBy("word").agg(
+        F.sum("n").alias("n_occurrences"), F.sum("notes").alias("n_notes"), F.count_if(F.col("n") > 0).alias("n_subjects"),
+        F.sum("beside").alias("n_beside_name"), F.sum("small").alias("small")).where("small = 0 and n_occurrences > 0").drop("small")

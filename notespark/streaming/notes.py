@@ -12,18 +12,22 @@ Exactly-once results come from three rules:
 * a batch writes into its own folder ``batch_id=<n>`` with overwrite, so
   a batch replayed after a failure replaces its own partial output
   instead of adding to it;
-* a batch first drops notes whose ``row_id`` an earlier batch already
-  wrote (the sink's ``row_id`` coverage is the deduplication state), so
-  a re-delivered note is never annotated twice.
+* the stream drops notes whose ``row_id`` came before.  The ids seen so far
+  are keyed state in the checkpoint, so a batch looks up only its own ids
+  and takes no longer after years of history.
 
-The sink is a parquet folder ``batch_id=<n>/kind=<result|coverage>``;
-readers use ``read_results``.
+With ``build_session`` that state lies on the executors' disks, not in
+their memory.  Copies of one note within a batch meet in one task, which
+reads them one by one; ``max_files_per_batch`` bounds how many there can be.
+
+The sink is a parquet folder ``batch_id=<n>``; readers use ``read_results``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,35 +38,14 @@ from notespark.operators.phi_terms import load_phi_terms
 from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.operators.sections import segment_sections
 from notespark.sinks.tables import name_results
-from notespark.sources.notes import spread_distinct
-
-RESULT, COVERAGE = "result", "coverage"
-
 
-def _committed(spark: SparkSession, sink: str, before_batch: int) -> DataFrame | None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # A read that fails for another reason fails the batch, which is then run again.
-    if not files.exists(path) or not any(s.getPath().getName().startswith("batch_id=") for s in files.listStatus(path)):
-        return None
-    df = spark.read.parquet(sink)
-    return df.where(F.col("batch_id") < before_batch)
+RESULT = "result"
 
 
 def read_results(spark: SparkSession, sink: str) -> DataFrame:
     """The result rows written so far (without the bookkeeping columns)."""
     df = spark.read.parquet(sink).where(F.col("kind") == RESULT)
-    return df.drop("kind", "batch_id", "row_id")
-
-
-def _new_notes(batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
-    spark = batch.sparkSession
-    fresh = spread_distinct(batch.withColumnRenamed("row_id", "doc_id"))
-    done = _committed(spark, sink, batch_id)
-    if done is not None:
-        seen = done.where(F.col("kind") == COVERAGE).select(F.col("row_id").alias("doc_id"))
-        fresh = fresh.join(seen, "doc_id", "left_anti")
-    return fresh
+    return df.drop("kind", "batch_id")
 
 
 def note_stream(spark: SparkSession, source: str, schema, max_files_per_batch: int | None = None) -> DataFrame:
@@ -84,19 +67,18 @@ def annotate_stream(stream: DataFrame, sink: str, checkpoint: str,
     returns rows with ``columns``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        notes = _new_notes(batch, sink, batch_id)
-        result = annotate(notes).select(
-            F.lit(RESULT).alias("kind"), F.lit(None).cast("bigint").alias("row_id"), *columns)
-        cover = notes.select(F.lit(COVERAGE).alias("kind"), F.col("doc_id").alias("row_id"),
-                             *[F.lit(None).cast(result.schema[c].dataType).alias(c) for c in columns])
-        # Coverage rows sit in their own sub-folder, so later batches read
-        # only those files when they look up notes already written.
-        result.unionByName(cover).write.mode("overwrite").partitionBy("kind") \
-            .parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        notes = batch.withColumnRenamed("row_id", "doc_id").persist(StorageLevel.DISK_ONLY)
+        try:
+            notes.count()  # updates the state once, before the annotators read the notes several times
+            annotate(notes).select(F.lit(RESULT).alias("kind"), *columns).write.mode("overwrite") \
+                .parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            notes.unpersist()
         if table:
             name_results(batch.sparkSession, table, sink, columns)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    new = stream.where(F.col("row_id").isNotNull()).dropDuplicates(["row_id"])
+    writer = new.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -130,8 +112,7 @@ def stream_phi_counts_hourly(stream: DataFrame, phi_patterns: DataFrame, phi_ter
 
     Each note is counted once, in the hour of its own ``store_time``, in
     the batch that first sees it, however late that is; ``hourly_counts``
-    adds the partial counts up.  No watermark is needed because nothing
-    is held in streaming state.
+    adds the partial counts up, so no watermark is needed.
     """
     rules, terms = load_phi_rules(phi_patterns), load_phi_terms(phi_terms)
 

@@ -1,9 +1,12 @@
 import re
+from datetime import date, datetime, timedelta
 
 from notespark.operators.deid import deidentify, phi_groups
 from notespark.operators.phi_terms import load_phi_terms
 from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.plans import reviews
+from notespark.plans.research import shift_note_dates
+from notespark.plans.reviews import copied_forward_sentences, unlisted_name_candidates
 
 # All notes, names and numbers here are made up for the test.
 ROWS = [(1, 1, "Intro 1234\nPlan: Labs: Ada Roe\nMeds:\nAda 1234", 5, "a"), (2, 1, "Plan: 1234 Ada Port", 5, "b"),
@@ -52,3 +55,39 @@ def test_pseudonyms_are_stable_within_a_patient_only(spark):
     assert codes[1]["ID"] == codes[2]["ID"] and codes[1]["NAME"] == codes[2]["NAME"] != codes[3]["NAME"]
     other = {r.doc_id: r.text for r in reviews.pseudonymize_notes(notes, groups, "other").collect()}
     assert other[1] != texts[1] and other[4] is None and other[5] == ""
+
+
+def test_copied_sentences_name_their_first_note(spark):
+    day = lambda d, h=None: (date(2020, 1, d), None if h is None else datetime(2020, 1, d, h))
+    rows = [(5, 1, *day(2, 3), "Old. New one."), (9, 1, *day(1), "Old. Old. same\n"), (7, 1, *day(2), "New one. Old."),
+            (1, 2, *day(1), "Old."), (2, 2, *day(1), "old."), (3, 2, *day(1), None), (4, 1, *day(1, 1), "same")]
+    notes = spark.createDataFrame([(i, 1, text, s, d, t) for i, s, d, t, text in rows],
+                                  "doc_id bigint, doc_type int, text string, subject_id bigint, chart_date date, chart_time timestamp")
+    found = {(r.doc_id, r.seq): (r.span_text, r.source_doc_id) for r in copied_forward_sentences(notes).collect()}
+    assert found == {(9, 0): ("Old.", None), (9, 1): ("Old.", None), (9, 2): ("same", None), (4, 0): ("same", 9),
+                     (7, 0): ("New one.", None), (7, 1): ("Old.", 9), (5, 0): ("Old.", 9), (5, 1): ("New one.", 7),
+                     (1, 0): ("Old.", None), (2, 0): ("old.", None)}
+
+
+def test_capitalised_words_that_are_never_small_are_candidates(spark):
+    texts = ["Ana Moor met Brem. Brem left", "the Moor, Brem; Fever", "fever Élan Xi77", None, "Ana Brem 5a"]  # made-up people
+    notes = spark.createDataFrame([(i, 1, text, i // 2) for i, text in enumerate(texts)], "doc_id bigint, doc_type int, text string, subject_id bigint")
+    groups = spark.createDataFrame([(0, 0, 3, "NAME"), (1, 4, 8, "NAME"), (2, 13, 14, "ID"), (4, 0, 3, "NAME")],
+                                   "doc_id bigint, span_begin int, span_end int, label string")
+    found = {r.word: tuple(r)[1:] for r in unlisted_name_candidates(notes, groups).collect()}
+    assert found == {"moor": (1, 1, 1, 1), "brem": (4, 3, 2, 2), "élan": (1, 1, 1, 0)}
+
+
+def test_dates_move_and_other_identifiers_are_masked(spark):
+    text = "2020-02-29, 01.03.2020; 3/01/2020 and 30.02.2020, 1899-12-31, 5551234 2020-03-01"
+    spans = [("2020-02-29", "DATE"), ("01.03.2020", "DATE"), ("3/01/2020", "DATE"), ("30.02.2020", "DATE"), ("1899-12-31", "DATE"), ("5551234", "PHONE")]
+    notes = spark.createDataFrame([(1, text, 3), (2, None, 3), (3, "", 4), (4, "2020-02-29", 3)], "doc_id bigint, text string, subject_id bigint")
+    groups = spark.createDataFrame([(1, label, text.index(t), text.index(t) + len(t), t) for t, label in spans] + [(4, "DATE", 0, 10, "2020-02-29")],
+                                   "doc_id bigint, label string, span_begin int, span_end int, span_text string")
+    rows = {r.doc_id: r for r in shift_note_dates(notes, groups, "made-up key").collect()}
+    first = date.fromisoformat(rows[4].text)
+    next_day = first + timedelta(days=1)
+    assert first != date(2020, 2, 29)
+    assert rows[1].text == (f"{first}, {next_day:%d.%m.%Y}; {next_day.month}/{next_day.day}/{next_day.year} and [DATE], [DATE], [PHONE] 2020-03-01")
+    assert (rows[1].n_shifted, rows[1].n_redactions) == (3, 3)
+    assert [tuple(rows[i])[1:] for i in (2, 3)] == [(None, 0, 0), ("", 0, 0)]
