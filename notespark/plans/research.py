@@ -121,12 +121,13 @@ def stay_chart_job(spark: SparkSession, note_events: DataFrame, phi_patterns: Da
     return replace_tables({table: charts}, data_folder)[table]
 
 
-def concept_mentions(notes: DataFrame, concepts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def concept_mentions(notes: DataFrame, concepts: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     """Where notes mention listed concepts, in which section and sentence, and whether negated (see ``MENTION_SCHEMA``).
 
     ``concepts`` has ``concept_id, term``.  Terms match whole words as name lists do.  A match
     inside a longer one of the same concept is left out.  A mention is negated when an
-    earlier word of its sentence is one of ``NEGATIONS``.
+    earlier word of its sentence is one of ``NEGATIONS``.  Without a ``dictionary``, sections
+    are not looked up.
 
     Sections, sentences, negating words and matches of a note pass by once in order of
     position; each match takes the last of the others that came before it."""
@@ -136,7 +137,9 @@ def concept_mentions(notes: DataFrame, concepts: DataFrame, dictionary: DataFram
     found = found.where("reach is null or span_end > reach")
 
     # At one position, a section and a sentence come before a match, and its own first word after it.
-    kinds = {"section": (0, segment_sections(notes, dictionary), F.struct("section_id")),
+    sections = notes.select("doc_id", F.lit(0).alias("span_begin"), F.lit(None).cast("int").alias("section_id")) if dictionary is None \
+        else segment_sections(notes, dictionary)
+    kinds = {"section": (0, sections, F.struct("section_id")),
              "sentence": (0, segment_sentences(notes), F.struct("seq", "span_begin")),
              "match": (1, found, F.struct("label", "span_begin", "span_end", "span_text")),
              "negation": (2, tokenize_notes(notes).where(F.lower("token").isin(*NEGATIONS)), F.struct("span_begin"))}
@@ -159,3 +162,33 @@ def concept_mentions_job(spark: SparkSession, note_events: DataFrame, section_re
     found = concept_mentions(distinct_notes(note_events), concepts, load_section_dictionary(section_refs))
     export_single_file(found, destination, staging_folder, ["doc_id", "span_begin", "concept_id"], overwrite)
     return read_csv(spark, destination, MENTION_SCHEMA)
+
+
+def concept_cohort_job(spark: SparkSession, note_events: DataFrame, concepts: DataFrame, sought: int, excluded: int, least_days: int,
+                       table: str, report: str, data_folder: str) -> DataFrame:
+    """Write the patients whose notes assert one concept on ``least_days`` days and another not before, and return them.
+
+    Negated mentions and notes marked as errors do not count.  ``index_date`` is the first day
+    with the sought concept; a mention of the excluded one on that day or before it rules the
+    patient out.  The table ``report`` (step, criterion, n_patients) tells how many patients
+    are left after each criterion.  Both tables are replaced together."""
+    usable = distinct_notes(note_events.where("is_error is distinct from 1"), "subject_id", "chart_date")
+    mentions = concept_mentions(usable, concepts.where(F.col("concept_id").isin(sought, excluded)), None).where("not negated")
+    # One row for each note and concept, then one for each day, so that no patient is a hot key.
+    days = mentions.select("doc_id", (F.col("concept_id") == sought).alias("sought")).distinct().join(
+        usable.select("doc_id", "subject_id", "chart_date"), "doc_id").groupBy("subject_id", "chart_date").agg(
+        F.count_if("sought").alias("n"), F.min(F.when(F.col("sought"), F.col("doc_id"))).alias("first"), F.count_if(~F.col("sought")).alias("others"))
+    found = days.groupBy("subject_id").agg(
+        F.min(F.when(F.col("n") > 0, F.struct("chart_date", "first"))).alias("index"), F.count_if(F.col("n") > 0).alias("n_days"),
+        F.sum("n").alias("n_notes"), F.min(F.when(F.col("others") > 0, F.col("chart_date"))).alias("other_date"))
+    patients = stored(note_events.groupBy("subject_id").agg(F.max("chart_date").alias("last_chart_date")).join(found, "subject_id", "left"))
+    asserted = F.col("index").isNotNull()
+    often = asserted & (F.col("n_days") >= least_days)
+    alone = often & (F.col("other_date").isNull() | (F.col("other_date") > F.col("index.chart_date")))
+    steps = {"patients with notes": F.lit(True), f"concept {sought} asserted": asserted, f"on {least_days} days or more": often,
+             f"concept {excluded} not asserted until then": alone}
+    counts = [F.struct(F.lit(i).alias("step"), F.lit(name).alias("criterion"), F.count_if(holds).alias("n_patients"))
+              for i, (name, holds) in enumerate(steps.items())]
+    cohort = patients.where(alone).select(
+        "subject_id", F.col("index.chart_date").alias("index_date"), F.col("index.first").alias("index_doc_id"), "n_days", "n_notes", "last_chart_date")
+    return replace_tables({table: cohort, report: patients.agg(F.array(*counts).alias("steps")).select(F.inline("steps"))}, data_folder)[table]

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notespark.operators.deid import apply_groups
+from notespark.operators.deid import MERGED_GROUPS_SQL, apply_groups
 from notespark.operators.dictionary_spans import annotate_dictionary
 from notespark.operators.merge import merge_phi_spans
 from notespark.operators.phi_terms import load_phi_terms
 from notespark.operators.placement import locate_in_tiles
 from notespark.operators.regex_spans import annotate_regex
 from notespark.operators.sections import segment_sections
-from notespark.operators.sentences import segment_sentences
-from notespark.operators.tokens import tokenize_notes
+from notespark.operators.sentences import SENTENCES_SQL, segment_sentences
+from notespark.operators.tokens import TOKENS_SQL, tokenize_notes
 
 
 def section_phi_density(notes: DataFrame, dictionary: DataFrame, groups: DataFrame) -> DataFrame:
@@ -119,3 +119,37 @@ def unlisted_name_candidates(notes: DataFrame, groups: DataFrame, name_label: st
     return per_patient.groupBy("word").agg(
         F.sum("n").alias("n_occurrences"), F.sum("notes").alias("n_notes"), F.count_if(F.col("n") > 0).alias("n_subjects"),
         F.sum("beside").alias("n_beside_name"), F.sum("small").alias("small")).where("small = 0 and n_occurrences > 0").drop("small")
+
+
+# DuckDB SQL over ``note_events``: sentences with the first earlier note of the patient that holds them.
+COPIED_SENTENCES_SQL = f"""
+WITH notes AS (SELECT DISTINCT row_id AS doc_id, subject_id, chart_date, chart_time FROM note_events),
+placed AS (
+  SELECT s.*, first_value(s.doc_id) OVER (PARTITION BY subject_id, span_text
+                                          ORDER BY chart_date, chart_time NULLS FIRST, s.doc_id) AS source
+  FROM ({SENTENCES_SQL}) s JOIN notes n ON s.doc_id = n.doc_id)
+SELECT doc_id, seq, span_begin, span_end, span_text, CASE WHEN source <> doc_id THEN source END AS source_doc_id
+FROM placed
+"""
+
+# DuckDB SQL over ``note_events``, ``phi_patterns`` and ``phi_terms``: capitalised words that no
+# identifier covers and no note writes in lower case.
+UNLISTED_NAMES_SQL = f"""
+WITH grp AS MATERIALIZED ({MERGED_GROUPS_SQL}),
+tok AS MATERIALIZED ({TOKENS_SQL}),
+hit AS (
+  SELECT t.doc_id, t.seq, bool_or(g.label = 'NAME') AS named
+  FROM tok t JOIN grp g ON t.doc_id = g.doc_id AND g.span_begin < t.span_end AND t.span_begin < g.span_end
+  GROUP BY t.doc_id, t.seq),
+seen AS (
+  SELECT t.doc_id, t.token, h.doc_id IS NULL AS free,
+         coalesce(lag(h.named) OVER w, false) OR coalesce(lead(h.named) OVER w, false) AS beside
+  FROM tok t LEFT JOIN hit h ON t.doc_id = h.doc_id AND t.seq = h.seq
+  WINDOW w AS (PARTITION BY t.doc_id ORDER BY t.seq)),
+words AS (SELECT *, lower(token) AS word, regexp_matches(token, '^[\\p{{Lu}}\\p{{Lt}}]') AS capital FROM seen WHERE free)
+SELECT word, count(*) AS n_occurrences, count(DISTINCT w.doc_id) AS n_notes, count(DISTINCT subject_id) AS n_subjects,
+       count(*) FILTER (WHERE beside) AS n_beside_name
+FROM words w JOIN (SELECT DISTINCT row_id, subject_id FROM note_events) n ON w.doc_id = n.row_id
+WHERE capital AND word NOT IN (SELECT token FROM words)
+GROUP BY word
+"""

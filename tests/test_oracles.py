@@ -4,7 +4,7 @@ import pytest
 from notespark.operators import deid, dictionary_spans, phi_terms, regex_spans
 from notespark.operators import section_dictionary, sections, sentences, tokens
 from notespark.plans import queries as q
-from notespark.plans import reports
+from notespark.plans import reports, reviews
 
 from .conftest import duck_for, duck_rows, rows_of
 
@@ -21,6 +21,8 @@ CASES = [
     (q.annotate_dictionary, dictionary_spans.DICTIONARY_SPANS_SQL),
     (q.merge_phi_spans, deid.MERGED_GROUPS_SQL),
     (q.deidentify_notes, deid.DEIDENTIFIED_NOTES_SQL),
+    (q.copied_forward_sentences, reviews.COPIED_SENTENCES_SQL),
+    (q.unlisted_name_candidates, reviews.UNLISTED_NAMES_SQL),
 ] + [(getattr(q, name), sql) for name, sql in reports.REPORT_SQL.items()]
 
 

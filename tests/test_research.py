@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from notespark.plans.research import concept_mentions_job, pseudonymized_release_job, stay_chart_job
+from notespark.plans.research import concept_cohort_job, concept_mentions_job, pseudonymized_release_job, stay_chart_job
 
 EVENTS = ("row_id bigint, subject_id bigint, hadm_id bigint, chart_date date, chart_time timestamp, store_time timestamp, "
           "category string, description string, cgid bigint, is_error int, doc_type int, text string")
@@ -71,3 +71,17 @@ def test_mentions_know_their_section_sentence_and_negation(spark, tmp_path):
         (8, 7, 4, "no", False), (6, 7, 4, "heparin", True), (8, 7, 5, "no", False), (2, 7, 5, "diabetes", True),
         (4, 7, 6, "fever", False), (8, 7, 6, "no", False)]
     assert [r.span_begin for r in out] == sorted(r.span_begin for r in out)
+
+
+def test_a_cohort_needs_several_days_and_no_earlier_exclusion(spark, tmp_path):
+    run = uuid.uuid4().hex[:8]
+    concepts = spark.createDataFrame([(2, "diabetes"), (5, "pneumothorax"), (6, "fever")], "concept_id int, term string")
+    events = [event(1, 1, 1, 3, 1, "Diabetes."), event(2, 1, 1, 2, 1, "diabetes, fever"), event(9, 1, 1, 2, 9, "diabetes diabetes"), event(3, 1, 1, 4, 1, "pneumothorax"),
+              event(4, 1, 1, 9, 1, None, error=1), event(2, 1, 1, 2, 1, "diabetes, fever"),
+              event(11, 2, 1, 2, 1, "diabetes"), event(12, 2, 1, 3, 1, "no diabetes"), event(13, 2, 1, 4, 1, "diabetes", error=1),
+              event(21, 3, 1, 2, 1, "diabetes"), event(22, 3, 1, 3, 1, "diabetes"), event(23, 3, 1, 2, 8, "pneumothorax"),
+              event(31, 4, 1, 2, 1, "well"), event(41, 5, 1, 1, 1, "denies pneumothorax"), event(42, 5, 1, 2, 1, "diabetes"), event(43, 5, 1, 3, 1, "diabetes")]
+    out = concept_cohort_job(spark, spark.createDataFrame(events, EVENTS), concepts, 2, 5, 2, f"cohort_{run}", f"steps_{run}", f"file://{tmp_path}/cohort")
+    day = lambda d: date(2020, 1, d)
+    assert sorted(map(tuple, out.collect())) == [(1, day(2), 2, 2, 3, day(9)), (5, day(2), 42, 2, 2, day(3))]
+    assert [r.n_patients for r in spark.table(f"steps_{run}").orderBy("step").collect()] == [5, 4, 3, 2]
