@@ -88,8 +88,11 @@ def deidentified_notes(notes: DataFrame, rules: DataFrame, terms: DataFrame) ->
 
 def redacted_sections(notes: DataFrame, dictionary: DataFrame, rules: DataFrame,
                       terms: DataFrame) -> DataFrame:
-    """Sections of the masked notes, with offsets into the masked text."""
-    masked = deidentified_notes(notes.select("doc_id", "doc_type", "text"), rules, terms)
+    """Sections of the masked notes, with offsets into the masked text.
+
+    The masked notes are stored first, as segmentation refers to a text many times and
+    Spark would mask it anew for each of them."""
+    masked = stored(deidentified_notes(notes.select("doc_id", "doc_type", "text"), rules, terms))
     return segment_sections(masked, dictionary)
 
 

@@ -3,6 +3,7 @@ from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.operators.sections import segment_sections
 from notespark.operators.tokens import tokenize_notes
 from notespark.plans import queries as q
+from notespark.plans.annotations import redacted_sections, redacted_sentences
 
 
 def final_plan(df):
@@ -45,3 +46,19 @@ def test_searches_below_an_explode_run_once(spark):
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
     assert plan(segment_sections(notes, refs)).count("substring_index(") == 1
     assert plan(tokenize_notes(notes)).count("regexp_extract_all(") == 1
+
+
+def masked_plans(spark):
+    """Plans of the sections and the sentences of masked notes.  The name is made up for the test."""
+    notes = spark.createDataFrame([(1, 1, "Plan: call Anna Example. Rest.")], "doc_id bigint, doc_type int, text string")
+    refs = load_section_dictionary(spark.createDataFrame([(7, 1, "plan")], "section_id int, doc_type int, heading string"))
+    rules = spark.createDataFrame([(1, "YEAR", "[0-9]{4}")], "rule_id int, label string, pattern string")
+    terms = spark.createDataFrame([("anna example", "NAME", 2)], "term string, label string, n_tokens int")
+    found = redacted_sections(notes, refs, rules, terms), redacted_sentences(notes, rules, terms)
+    return [(df._jdf.queryExecution().optimizedPlan().toString(), [r.span_text for r in df.orderBy("seq").collect()]) for df in found]
+
+
+def test_notes_are_masked_once_before_they_are_cut(spark):
+    (sections, section_texts), (sentences, sentence_texts) = masked_plans(spark)
+    assert section_texts == ["Plan: call [NAME]. Rest."] and sentence_texts == ["Plan: call [NAME].", "Rest."]
+    assert "collect_list" not in sections
