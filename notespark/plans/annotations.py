@@ -97,8 +97,10 @@ def redacted_sections(notes: DataFrame, dictionary: DataFrame, rules: DataFrame,
 
 
 def redacted_sentences(notes: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
-    """Sentences of the masked notes, with offsets into the masked text."""
-    masked = deidentified_notes(notes.select("doc_id", "doc_type", "text"), rules, terms)
+    """Sentences of the masked notes, with offsets into the masked text.
+
+    The masked notes are stored first, so that each text is masked once."""
+    masked = stored(deidentified_notes(notes.select("doc_id", "doc_type", "text"), rules, terms))
     return segment_sentences(masked)
 
 
