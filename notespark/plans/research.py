@@ -15,9 +15,9 @@ from notespark.operators.sentences import segment_sentences
 from notespark.operators.tokens import tokenize_notes
 from notespark.plans.reviews import pseudonymize_notes
 from notespark.session import stored
-from notespark.sinks.csv import read_csv
 from notespark.sinks.single_file import export_single_file
 from notespark.sinks.tables import replace_tables
+from notespark.sources.csv_file import read_csv_file
 from notespark.sources.notes import distinct_notes
 
 LONGEST_SHIFT = 365
@@ -161,7 +161,7 @@ def concept_mentions_job(spark: SparkSession, note_events: DataFrame, section_re
     """Write all concept mentions as one ordered CSV file and return its records."""
     found = concept_mentions(distinct_notes(note_events), concepts, load_section_dictionary(section_refs))
     export_single_file(found, destination, staging_folder, ["doc_id", "span_begin", "concept_id"], overwrite)
-    return read_csv(spark, destination, MENTION_SCHEMA)
+    return read_csv_file(spark, destination, MENTION_SCHEMA)
 
 
 def concept_cohort_job(spark: SparkSession, note_events: DataFrame, concepts: DataFrame, sought: int, excluded: int, least_days: int,
