@@ -82,7 +82,7 @@ def table_sentences_export_job(spark: SparkSession, table: str, staging_folder:
         raise FileExistsError(destination)
     notes = spread_distinct(read_table_notes(spark, table), n_tasks)
     export_single_file(segment_sentences(notes), destination, staging_folder, ["doc_id", "seq"], overwrite)
-    return read_csv(spark, destination, SENTENCE_SCHEMA)
+    return read_csv_file(spark, destination, SENTENCE_SCHEMA)
 
 
 def text_deidentify_job(spark: SparkSession, input_folder: str, output_folder: str,
