@@ -72,7 +72,7 @@ def avro_sections_export_job(spark: SparkSession, avro_path: str, section_refs:
     export_single_file(sections, destination, staging_folder, ["doc_id", "seq"], overwrite)
     n_records = int(obs.get["n_records"])
     print(f"records read: {n_records}")
-    return read_csv(spark, destination, SECTION_SCHEMA), n_records
+    return read_csv_file(spark, destination, SECTION_SCHEMA), n_records
 
 
 def table_sentences_export_job(spark: SparkSession, table: str, staging_folder: str,
