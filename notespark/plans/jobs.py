@@ -123,7 +123,7 @@ def csv_deidentified_export_job(spark: SparkSession, csv_path: str, phi_patterns
     masked = _deidentified_rows(rows, load_phi_rules(phi_patterns), load_phi_terms(phi_terms))
     out = masked.select(*NOTE_EXPORT_TYPES.keys())
     export_single_file(out, destination, staging_folder, ["row_id"], overwrite, header=True)
-    return read_csv_notes(spark, destination)
+    return read_csv_file(spark, destination, NOTE_EXPORT_SCHEMA, header=True)
 
 
 def table_deidentify_job(spark: SparkSession, note_events: DataFrame, phi_patterns: DataFrame,
