@@ -53,7 +53,7 @@ def csv_sections_export_job(spark: SparkSession, csv_path: str, section_refs: Da
     notes = spread_distinct(default_doc_type(project_by_name(raw, "row_id", "text")), n_tasks)
     sections = segment_sections(notes, load_section_dictionary(section_refs))
     export_single_file(sections, destination, staging_folder, ["doc_id", "seq"], overwrite)
-    return read_csv(spark, destination, SECTION_SCHEMA)
+    return read_csv_file(spark, destination, SECTION_SCHEMA)
 
 
 def avro_sections_export_job(spark: SparkSession, avro_path: str, section_refs: DataFrame,
