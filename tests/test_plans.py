@@ -61,4 +61,4 @@ def masked_plans(spark):
 def test_notes_are_masked_once_before_they_are_cut(spark):
     (sections, section_texts), (sentences, sentence_texts) = masked_plans(spark)
     assert section_texts == ["Plan: call [NAME]. Rest."] and sentence_texts == ["Plan: call [NAME].", "Rest."]
-    assert "collect_list" not in sections and "collect_list" not in sentences
+    assert "YEAR" not in sections and "YEAR" not in sentences
