@@ -1,17 +1,17 @@
 """Word tokens with code-point offsets.
 
 A token is a maximal run of Unicode letters and numbers (categories L and
-N).  Tokens and the separators between them come from one pattern; start
-offsets are running sums of separator and token lengths over a per-note
-window, which stays linear however long the note is.
+N).  Tokens and the separators between them come from one pattern; end
+offsets are running sums of separator and token lengths.  They are taken
+inside the note's row, so tokens are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespark.functions.text import TOKEN_PATTERN
+from notespark.functions.text import TOKEN_PATTERN, running_sums
 from notespark.sources.notes import annotatable
 
 TOKEN_SCHEMA = "doc_id BIGINT, seq INT, span_begin INT, span_end INT, token STRING"
@@ -29,16 +29,13 @@ def token_rows(notes: DataFrame) -> DataFrame:
     raw = annotatable(notes).select("doc_id", toks.alias("toks"), gaps.alias("gaps"))
     arr = raw.select("doc_id", F.arrays_zip(
         F.col("toks").alias("token"), F.slice("gaps", 1, F.size("toks")).alias("gap")).alias("z"))
+    ends = running_sums(F.col("z"), lambda t: F.length(t["gap"]) + F.length(t["token"]))
+    placed = arr.select("doc_id", F.arrays_zip("z", ends.alias("end")).alias("z"))
     # The outer form avoids a not-empty filter that repeats the token search; notes
     # without a token give one row without a position, which goes below.
-    rows = arr.select("doc_id", F.posexplode_outer("z").alias("seq", "t"))
-    w = Window.partitionBy("doc_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("t.gap") + F.length("t.token")).over(w)
-    return rows.withColumn("end", end).where("seq is not null").select(
-        "doc_id", F.col("seq").cast("int").alias("seq"),
-        (F.col("end") - F.length("t.token")).cast("int").alias("span_begin"),
-        F.col("end").cast("int").alias("span_end"),
-        F.col("t.token").alias("token"), F.col("t.gap").alias("gap"))
+    return placed.select("doc_id", F.posexplode_outer("z").alias("seq", "t")).where("seq is not null").select(
+        "doc_id", F.col("seq").cast("int").alias("seq"), (F.col("t.end") - F.length("t.z.token")).alias("span_begin"),
+        F.col("t.end").alias("span_end"), "t.z.token", "t.z.gap")
 
 
 def tokenize_notes(notes: DataFrame) -> DataFrame:
