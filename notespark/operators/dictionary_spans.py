@@ -12,8 +12,9 @@ terms have.  The work follows the terms that the text really begins, not the
 length of the longest term.  The exact text of a run is rebuilt from its tokens
 and the separators between them, so the note is never re-read.
 
-The terms' side of every join is small next to the notes; Spark broadcasts it
-while its size in bytes allows and shuffles it beyond that.
+The words of up to ``MAX_BROADCAST_WORDS`` words of terms are sent to every task, so that
+only tokens that occur in a term leave the task that found them.  Longer lists are joined
+as Spark decides by their size.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from notespark.functions.joins import broadcast_if
 from notespark.operators.phi_terms import USABLE_TERMS_SQL
 from notespark.operators.tokens import TOKENS_SQL, token_rows
 
 DICTIONARY_LAYER = "dictionary"
+MAX_BROADCAST_WORDS = 200_000
 
 
 def term_prefixes(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,7 +47,9 @@ def term_match_rows(notes: DataFrame, terms: DataFrame) -> DataFrame:
 
     ``terms`` are the normal-form rows of ``load_phi_terms``.
     """
-    known, pairs = term_prefixes(terms)
+    n_words = terms.agg(F.sum(F.size(F.split("term", " ")))).first()[0] or 0
+    known, pairs, listed = (broadcast_if(side, n_words, MAX_BROADCAST_WORDS)[0]
+                            for side in (*term_prefixes(terms), terms.select("term", "label")))
     in_order = Window.partitionBy("doc_id").orderBy("seq")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     toks = token_rows(notes).withColumn("low", F.lower("token")).join(known, "low")
@@ -64,7 +69,7 @@ def term_match_rows(notes: DataFrame, terms: DataFrame) -> DataFrame:
     found = runs.select("doc_id", F.array_join(F.col("w.low"), " ").alias("term"), F.col("w")[0]["span_begin"].alias("span_begin"),
                         F.element_at("w", -1)["span_end"].alias("span_end"),
                         F.concat(F.col("w")[0]["token"], F.array_join(later, "")).alias("span_text"))
-    return found.join(terms.select("term", "label"), "term").select(
+    return found.join(listed, "term").select(
         "doc_id", "term", "label", "span_begin", "span_end", "span_text")
 
 

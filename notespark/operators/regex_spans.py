@@ -15,9 +15,10 @@ points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notespark.functions.text import running_sums
 from notespark.sources.notes import annotatable
 
 # Rules folded into one projection; more rules mean more passes.
@@ -75,14 +76,14 @@ def rule_match_rows(notes: DataFrame, rules: DataFrame) -> DataFrame:
         raw = found_m.select("doc_id", *[f"m{i}" for i in range(len(chunk))], *gaps)
         arrays = [rule_pieces(F.col(f"m{i}"), F.col(f"g{i}"), rid, label)
                   for i, (rid, label, _) in enumerate(chunk)]
-        found = raw.select("doc_id", F.explode_outer(F.flatten(F.array(*arrays))).alias("rule")).select(
-            "doc_id", "rule.rule_id", "rule.label", F.posexplode("rule.pieces").alias("i", "m"))
+        found = raw.select("doc_id", F.explode_outer(F.flatten(F.array(*arrays))).alias("rule"))
         # A match ends where the texts before it and the matches so far end.
-        order = Window.partitionBy("doc_id", "rule_id", "label").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-        end = F.sum(F.col("m.gap") + F.length("m.text")).over(order).cast("int")
-        passes.append(found.withColumn("span_end", end).where(F.length("m.text") > 0).select(
-            "doc_id", "rule_id", "label", (F.col("span_end") - F.length("m.text")).alias("span_begin"),
-            "span_end", F.col("m.text").alias("span_text")))
+        ends = running_sums(F.col("rule.pieces"), lambda m: m["gap"] + F.length(m["text"]))
+        placed = found.select("doc_id", "rule.rule_id", "rule.label", F.explode_outer(F.zip_with(
+            "rule.pieces", ends, lambda m, end: F.struct(m["text"].alias("text"), end.alias("end")))).alias("m"))
+        passes.append(placed.where(F.length("m.text") > 0).select(
+            "doc_id", "rule_id", "label", (F.col("m.end") - F.length("m.text")).alias("span_begin"),
+            F.col("m.end").alias("span_end"), F.col("m.text").alias("span_text")))
     if not passes:
         return src.sparkSession.createDataFrame(
             [], "doc_id BIGINT, rule_id INT, label STRING, span_begin INT, span_end INT, span_text STRING")

@@ -6,17 +6,16 @@ an LF, or at the end of the text.  Pieces are trimmed of space, tab, CR
 and LF; empty ones are dropped and the rest numbered from 0.  An
 abbreviation such as "Dr. " therefore ends a sentence, by design.
 
-Pieces are exploded and their start offsets are running sums of piece
-lengths over a per-note window.  That keeps the work linear in the note
-length, however many sentences a long note holds.
+Offsets are running sums of piece lengths, taken inside the note's row;
+sentences are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespark.functions.text import BLANK, SENTENCE_PIECE_PATTERN, lstrip_len, rstrip_len
+from notespark.functions.text import BLANK, SENTENCE_PIECE_PATTERN, lstrip_len, rstrip_len, running_sums
 from notespark.sources.notes import annotatable
 
 SENTENCE_SCHEMA = "doc_id BIGINT, seq INT, span_begin INT, span_end INT, span_text STRING"
@@ -24,23 +23,15 @@ SENTENCE_SCHEMA = "doc_id BIGINT, seq INT, span_begin INT, span_end INT, span_te
 
 def segment_sentences(notes: DataFrame) -> DataFrame:
     """One row per sentence: ``doc_id, seq, span_begin, span_end, span_text``."""
-    pieces = annotatable(notes).select(
-        "doc_id",
-        F.posexplode_outer(F.regexp_extract_all("text", F.lit(SENTENCE_PIECE_PATTERN), 0)).alias("i", "piece"))
-    w = Window.partitionBy("doc_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    n = F.length("piece")
-    keep = rstrip_len(F.col("piece")) > lstrip_len(F.col("piece"))
-    start = F.sum(n).over(w) - n
-    placed = pieces.select(
-        "doc_id", "piece", keep.alias("keep"),
-        (start + lstrip_len(F.col("piece"))).alias("span_begin"),
-        (start + rstrip_len(F.col("piece"))).alias("span_end"),
-        (F.sum(F.when(keep, 1).otherwise(0)).over(w) - 1).alias("seq"))
-    return placed.where("keep").select(
-        "doc_id", F.col("seq").cast("int").alias("seq"),
-        F.col("span_begin").cast("int").alias("span_begin"),
-        F.col("span_end").cast("int").alias("span_end"),
-        F.trim("piece", F.lit(BLANK)).alias("span_text"))
+    pieces = annotatable(notes).select("doc_id", F.regexp_extract_all("text", F.lit(SENTENCE_PIECE_PATTERN), 0).alias("pieces"))
+    placed = pieces.select("doc_id", F.zip_with("pieces", running_sums(F.col("pieces"), F.length), lambda piece, end: F.struct(
+        (end - F.length(piece) + lstrip_len(piece)).alias("span_begin"),
+        (end - F.length(piece) + rstrip_len(piece)).alias("span_end"),
+        F.trim(piece, F.lit(BLANK)).alias("span_text"))).alias("pieces"))
+    kept = placed.select("doc_id", F.filter("pieces", lambda piece: piece["span_text"] != "").alias("kept"))
+    # The outer form avoids a not-empty filter that repeats the search for pieces.
+    return kept.select("doc_id", F.posexplode_outer("kept").alias("seq", "s")).where("seq is not null").select(
+        "doc_id", F.col("seq").cast("int").alias("seq"), "s.span_begin", "s.span_end", "s.span_text")
 
 
 # DuckDB SQL over a ``note_events`` view: sentences of every distinct note.

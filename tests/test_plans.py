@@ -1,6 +1,9 @@
 """Plan checks: annotation stays in the JVM, and notes are shuffled once."""
+from notespark.operators.dictionary_spans import term_match_rows
+from notespark.operators.regex_spans import rule_match_rows
 from notespark.operators.section_dictionary import load_section_dictionary
 from notespark.operators.sections import segment_sections
+from notespark.operators.sentences import segment_sentences
 from notespark.operators.tokens import tokenize_notes
 from notespark.plans import queries as q
 from notespark.plans.annotations import redacted_sections, redacted_sentences
@@ -48,6 +51,21 @@ def test_searches_below_an_explode_run_once(spark):
     assert plan(tokenize_notes(notes)).count("regexp_extract_all(") == 1
 
 
+def test_offsets_need_no_sort(spark):
+    notes = spark.createDataFrame([(1, 1, "Plan: a")], "doc_id bigint, doc_type int, text string")
+    rules = spark.createDataFrame([(1, "YEAR", "[0-9]{4}")], "rule_id int, label string, pattern string")
+    for found in (tokenize_notes(notes), segment_sentences(notes), rule_match_rows(notes, rules)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
+
+
+def test_tokens_outside_terms_are_not_shuffled(spark):
+    notes = spark.createDataFrame([(1, 1, "Plan: a")], "doc_id bigint, doc_type int, text string")
+    terms = spark.createDataFrame([("anna example", "NAME", 2)], "term string, label string, n_tokens int")  # made up
+    plan = term_match_rows(notes, terms)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def masked_plans(spark):
     """Plans of the sections and the sentences of masked notes.  The name is made up for the test."""
     notes = spark.createDataFrame([(1, 1, "Plan: call Anna Example. Rest.")], "doc_id bigint, doc_type int, text string")
