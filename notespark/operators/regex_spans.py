@@ -11,10 +11,15 @@ results are unioned.
 A match's end offset is the running sum of the lengths of the text
 between matches and of the matches themselves, so offsets count code
 points.
+
+Most notes hold no match of most rules.  Where a pattern demands a certain text, such as the
+"@" of a mail address, notes without that text are not searched for it.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +31,34 @@ MAX_RULES_PER_PASS = 64
 SPAN_SCHEMA = "doc_id BIGINT, layer STRING, label STRING, span_begin INT, span_end INT, span_text STRING"
 REGEX_LAYER = "regex"
 PIECES_TYPE = "array<struct<rule_id:int,label:string,pieces:array<struct<gap:int,text:string>>>>"
+# One item of a simple pattern: a plain character, or a class, shorthand, anchor or bracket; then how often it occurs.
+PATTERN_ITEM = re.compile(r"(?:(?P<plain>\\[^A-Za-z0-9\s]|[^\\\[\](){}?*+.^$|])|\\[dDwWsSbB]|\\[pP]\{\w+\}|\[(?:\\.|[^\[\]\\])+\]|[.^$]"
+                          r"|(?P<open>\((?:\?:|(?!\?)))|(?P<close>\)))(?P<times>(?:[?*+]|\{\d+(?:,\d*)?\})[?+]?)?")
+
+
+def demanded_text(pattern: str) -> str:
+    """The longest text that every match of ``pattern`` certainly holds; empty where that is not plain to see.
+
+    Groups are passed over, and patterns with alternatives, flags, look-around or references give the empty text."""
+    found, depth, at = [""], 0, 0
+    while at < len(pattern):
+        item = PATTERN_ITEM.match(pattern, at)
+        if not item:
+            return ""
+        depth += bool(item["open"]) - bool(item["close"])
+        if item["plain"] and not item["times"] and not depth:
+            found[-1] += item["plain"][-1]
+        else:
+            found.append("")
+        at = item.end()
+    return max(found, key=len)
 
 
 def rule_match_columns(text: Column, pattern: str) -> tuple[Column, Column]:
     """Matches of one rule and the lengths of the text pieces around them."""
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    if demanded := demanded_text(pattern):
+        matches = F.when(F.contains(text, F.lit(demanded)), matches).otherwise(F.array().cast("array<string>"))
     gap_lens = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
     return matches, gap_lens
 
