@@ -12,8 +12,9 @@ terms have.  The work follows the terms that the text really begins, not the
 length of the longest term.  The exact text of a run is rebuilt from its tokens
 and the separators between them, so the note is never re-read.
 
-The words of up to ``MAX_BROADCAST_WORDS`` words of terms are sent to every task, so that
-only tokens that occur in a term leave the task that found them.  Longer lists are joined
+Terms of up to ``MAX_LISTED_WORDS`` words in all are looked up inside the note's row, so that only
+tokens that occur in a term become rows.  Up to ``MAX_BROADCAST_WORDS``, the words are sent to
+every task, so that only such tokens leave the task that found them.  Longer lists are joined
 as Spark decides by their size.
 """
 
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 
 from notespark.functions.joins import broadcast_if
 from notespark.operators.phi_terms import USABLE_TERMS_SQL
-from notespark.operators.tokens import TOKENS_SQL, token_rows
+from notespark.operators.tokens import TOKENS_SQL, listed_token_rows, token_rows
 
 DICTIONARY_LAYER = "dictionary"
+MAX_LISTED_WORDS = 10_000
 MAX_BROADCAST_WORDS = 200_000
 
 
@@ -52,7 +54,11 @@ def term_match_rows(notes: DataFrame, terms: DataFrame) -> DataFrame:
                             for side in (*term_prefixes(terms), terms.select("term", "label")))
     in_order = Window.partitionBy("doc_id").orderBy("seq")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    toks = token_rows(notes).withColumn("low", F.lower("token")).join(known, "low")
+    if n_words <= MAX_LISTED_WORDS:
+        found = listed_token_rows(notes, [r.low for r in known.select("low").collect()])
+    else:
+        found = token_rows(notes)
+    toks = found.withColumn("low", F.lower("token")).join(known, "low")
     toks = toks.withColumn("next", F.when(F.lead("seq").over(in_order) == F.col("seq") + 1, F.lead("low").over(in_order)))
     toks = toks.join(pairs, ["low", "next"], "left")
     toks = toks.withColumn("follows", (F.lag("seq").over(in_order) == F.col("seq") - 1) & F.lag("goes_on").over(in_order))

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespark.functions.text import TOKEN_PATTERN, running_sums
+from notespark.functions.text import TOKEN_PATTERN, bound, joined_length, running_sums
 from notespark.sources.notes import annotatable
 
+# Tokens whose texts are measured at once where only some tokens need their offsets.
+TOKENS_AT_ONCE = 64
 TOKEN_SCHEMA = "doc_id BIGINT, seq INT, span_begin INT, span_end INT, token STRING"
 
 
@@ -38,6 +40,26 @@ def token_rows(notes: DataFrame) -> DataFrame:
         F.col("t.end").alias("span_end"), "t.z.token", "t.z.gap")
 
 
+def listed_token_rows(notes: DataFrame, words: list[str]) -> DataFrame:
+    """The rows of ``token_rows`` whose lower-cased token is one of ``words``.
+
+    The other tokens get no row and no offsets, and notes without such a word are not searched
+    for separators."""
+    n = F.lit(TOKENS_AT_ONCE)
+    toks = annotatable(notes).select("doc_id", "text", F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0).alias("toks"))
+    listed = F.filter(F.transform("toks", lambda t, i: F.when(F.lower(t).isin(words), i)), lambda i: i.isNotNull())
+    found = toks.select("doc_id", "text", "toks", listed.alias("found"))
+    found = found.select("doc_id", "toks", "found", F.when(F.size("found") > 0, F.split("text", TOKEN_PATTERN, -1)).alias("gaps"))
+    length = lambda first, count: joined_length(F.slice("toks", first + 1, count)) + joined_length(F.slice("gaps", first + 1, count))
+    firsts = F.when(F.size("found") > 0, F.sequence(F.lit(0), F.size("toks"), n))
+    # Bound, so that the sums are not taken again for every token found.
+    placed = bound(running_sums(firsts, lambda first: length(first, n)), lambda ends: F.transform("found", lambda i: F.struct(
+        i.alias("seq"), (F.coalesce(F.get(ends, F.floor(i / n).cast("int") - 1), F.lit(0)) + length(i - i % n, i % n + 1)).alias("end"),
+        F.get("toks", i).alias("token"), F.get("gaps", i).alias("gap"))))
+    return found.select("doc_id", F.explode_outer(placed).alias("t")).where("t is not null").select(
+        "doc_id", "t.seq", (F.col("t.end") - F.length("t.token")).alias("span_begin"), F.col("t.end").alias("span_end"), "t.token", "t.gap")
+
+
 def tokenize_notes(notes: DataFrame) -> DataFrame:
     """One row per token: ``doc_id, seq, span_begin, span_end, token``."""
     return token_rows(notes).drop("gap")

@@ -3,8 +3,10 @@ import re
 
 import pytest
 
+from notespark.operators import dictionary_spans
 from notespark.operators.dictionary_spans import annotate_dictionary
 from notespark.operators.phi_terms import load_phi_terms
+from notespark.operators.tokens import listed_token_rows, token_rows
 
 LONG = " ".join(f"w{i % 7}" for i in range(30))
 
@@ -39,3 +41,16 @@ def test_matches_equal_those_of_all_runs(spark, terms):
     found = [(r.doc_id, r.label, r.span_begin, r.span_end, r.span_text) for r in rows]
     assert len(found) == len(set(found))
     assert set(found) == matches(texts, terms)
+
+
+def test_only_listed_tokens_become_rows(spark):
+    texts = ["😀 Ana, " * 200 + "x Moor", "...", "none here", None, "", "b " * 64 + "ANA", "b " * 63 + "ana\n"]
+    notes = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = listed_token_rows(notes, ["ana", "moor"]).collect()
+    assert len(found) == 203
+    assert sorted(found) == sorted(token_rows(notes).where("lower(token) in ('ana', 'moor')").collect())
+
+
+def test_long_term_lists_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(dictionary_spans, "MAX_LISTED_WORDS", 0)
+    test_matches_equal_those_of_all_runs(spark, [("Ana Moor", "NAME"), ("moor", "PLACE"), ("Hill", "HOSPITAL")])
